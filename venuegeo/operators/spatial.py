@@ -181,7 +181,10 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
     qspan = _span(queries, qx, qy)
     cspan = _span(candidates, cx, cy)
     if qspan is None or cspan is None:
-        return queries.limit(0).crossJoin(candidates.limit(0)).withColumn(rank_col, F.lit(0))
+        empty = radius_join(queries.limit(0), candidates.limit(0), 1.0, left_xy=(qx, qy),
+                            right_xy=(cx, cy), distance_col="distance")
+        return empty.withColumnRenamed("_rx", cx).withColumnRenamed("_ry", cy) \
+            .withColumn(rank_col, F.lit(0))
     span = max(max(qspan[1], cspan[1]) - min(qspan[0], cspan[0]),
                max(qspan[3], cspan[3]) - min(qspan[2], cspan[2]))
     span = float(math.ceil(span)) + 1.0
