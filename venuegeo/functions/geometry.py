@@ -91,8 +91,8 @@ def ring_area(ring) -> Column:
     """Absolute shoelace area of a ring, measured from its first vertex so
     large Mercator coordinates do not cancel out."""
     r = _c(ring)
-    x0 = r[0]["x"]
-    y0 = r[0]["y"]
+    x0 = F.get(r, 0)["x"]
+    y0 = F.get(r, 0)["y"]
     terms = F.zip_with(r, _next_vertices(r), lambda a, b: (a["x"] - x0) * (b["y"] - y0)
                        - (b["x"] - x0) * (a["y"] - y0))
     return F.abs(F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)) / 2
@@ -102,7 +102,7 @@ def part_area(part) -> Column:
     """Shell area minus hole areas of one polygon part."""
     p = _c(part)
     holes = F.slice(p, 2, F.greatest(F.size(p) - 1, F.lit(0)))
-    return ring_area(p[0]) - F.aggregate(holes, F.lit(0.0), lambda acc, h: acc + ring_area(h))
+    return ring_area(F.get(p, 0)) - F.aggregate(holes, F.lit(0.0), lambda acc, h: acc + ring_area(h))
 
 
 def multipolygon_area(geom) -> Column:
@@ -154,7 +154,7 @@ def point_in_multipolygon(geom, px, py) -> Column:
     x, y = _c(px), _c(py)
 
     def part_contains(part):
-        shell = part[0]
+        shell = F.coalesce(F.get(part, 0), F.array().cast("array<struct<x:double,y:double>>"))
         holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
         in_shell = point_on_ring(shell, x, y) | point_inside_ring(shell, x, y)
         in_hole = F.exists(holes, lambda h: point_inside_ring(h, x, y) & ~point_on_ring(h, x, y))

@@ -80,7 +80,7 @@ def _key_types(df: DataFrame, keys):
 
 
 def voronoi_cells(tasks: DataFrame, sites: DataFrame, keys: list[str],
-                  start_radius: float = 64.0, growth: float = 4.0) -> DataFrame:
+                  start_radius: float = 64.0, growth: float = 8.0) -> DataFrame:
     """Cells for ``tasks`` (``keys``, ``site_x``, ``site_y``, convex
     ``region``) among ``sites`` (distinct ``site_x``, ``site_y``).
 
@@ -118,11 +118,22 @@ def cell_area(col) -> "F.Column":
     return _ring_area_udf(F.col(col) if isinstance(col, str) else col)
 
 
-def extent_cells(sites: DataFrame, start_radius: float = 64.0) -> DataFrame:
+def extent_cells(sites: DataFrame, start_radius: float | None = None) -> DataFrame:
     """Voronoi cell of every site within the sites' bounding box widened on
-    every side by the larger of its width and height."""
+    every side by the larger of its width and height.
+
+    The first search radius is a few mean site spacings, so most cells
+    settle in the first round."""
     bb = sites.agg(F.min("site_x").alias("minx"), F.max("site_x").alias("maxx"),
-                   F.min("site_y").alias("miny"), F.max("site_y").alias("maxy"))
+                   F.min("site_y").alias("miny"), F.max("site_y").alias("maxy"),
+                   F.count(F.lit(1)).alias("n"))
+    if start_radius is None:
+        r = bb.first()
+        if r["n"]:
+            spacing = math.sqrt(max((r["maxx"] - r["minx"]) * (r["maxy"] - r["miny"]), 1.0) / r["n"])
+            start_radius = float(math.ceil(6.0 * spacing))
+        else:
+            start_radius = 64.0
     pad = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     region = bb.select(_box(F.col("minx") - pad, F.col("miny") - pad,
                             F.col("maxx") + pad, F.col("maxy") + pad).alias("region"))
@@ -160,7 +171,7 @@ def clipped_distance(px, py, geom, cell) -> "F.Column":
     return _clipped_distance_udf(*cols)
 
 
-def premises_cells(site_buildings: DataFrame, sites: DataFrame, start_radius: float = 64.0) -> DataFrame:
+def premises_cells(site_buildings: DataFrame, sites: DataFrame, start_radius: float | None = None) -> DataFrame:
     """Cells of sites restricted to each containing building's bounding box.
 
     ``site_buildings`` has ``site_x``, ``site_y``, ``building_id`` and the
@@ -171,4 +182,11 @@ def premises_cells(site_buildings: DataFrame, sites: DataFrame, start_radius: fl
     tasks = site_buildings.select(
         "site_x", "site_y", "building_id",
         _box(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)).alias("region"))
+    if start_radius is None:
+        # Twice the typical distance from a site to its box's far corner
+        # settles most cells in one round; the rest go to later rounds.
+        reach = tasks.select(F.explode("region").alias("p"), "site_x", "site_y").select(
+            F.hypot(F.col("p.x") - F.col("site_x"), F.col("p.y") - F.col("site_y")).alias("d"))
+        q = reach.agg(F.percentile_approx("d", 0.9)).first()[0]
+        start_radius = float(math.ceil(2.0 * (q or 32.0)))
     return voronoi_cells(tasks, sites, ["site_x", "site_y", "building_id"], start_radius=start_radius)

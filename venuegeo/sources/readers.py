@@ -83,7 +83,7 @@ def building_layer(buildings: DataFrame) -> Loaded:
     closed (first vertex equals last).  Self-intersection is not checked.
     The ``geom`` column keeps degrees; see :func:`mercator_buildings`."""
     def ring_ok(ring):
-        return (F.size(ring) >= 4) & (ring[0] == F.element_at(ring, -1))
+        return (F.size(ring) >= 4) & (F.get(ring, 0) == F.get(ring, F.size(ring) - 1))
 
     rings = F.flatten(F.col("geom"))
     short = F.exists(rings, lambda r: F.size(r) < 4)
@@ -141,7 +141,7 @@ def licence_layer(features: DataFrame) -> Loaded:
         return (F.size(a) == 2) & F.forall(a, lambda v: v.isNotNull())
 
     def to_pt(a):
-        return F.struct(a[0].alias("x"), a[1].alias("y"))
+        return F.struct(F.get(a, 0).alias("x"), F.get(a, 1).alias("y"))
 
     as_point = F.from_json(coords, "array<double>")
     as_multi = F.from_json(coords, "array<array<double>>")
@@ -199,8 +199,8 @@ def request_locations(requests: DataFrame) -> Loaded:
     delivered twice (same ``request_id``) is kept once."""
     loc = F.col("location")
     parts = F.split(loc, ",", -1)
-    lon = parse_decimal(parts[0], allow_exponent=False)
-    lat = parse_decimal(parts[1], allow_exponent=False)
+    lon = parse_decimal(F.get(parts, 0), allow_exponent=False)
+    lat = parse_decimal(F.get(parts, 1), allow_exponent=False)
     n_commas = F.length(loc) - F.length(F.regexp_replace(loc, ",", ""))
     staged = requests.select("request_id", "requested_at", "received_at", loc.alias("location"),
                              n_commas.alias("n_commas"))
