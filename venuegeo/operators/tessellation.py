@@ -48,35 +48,44 @@ def _box(minx, miny, maxx, maxy):
         F.struct(maxx.alias("x"), maxy.alias("y")), F.struct(minx.alias("x"), maxy.alias("y")))
 
 
+_CELL_RESULT = f"struct<cell:{CELL_DDL},final:boolean>"
+
+
+def _cell_udf(radius: float):
+    @pandas_udf(_CELL_RESULT)
+    def cells(sx: pd.Series, sy: pd.Series, regions: pd.Series, neighbours: pd.Series) -> pd.DataFrame:
+        out_cells, out_final = [], []
+        for x, y, region, nb in zip(sx, sy, regions, neighbours):
+            site = np.array([x, y], dtype=float)
+            reg = np.array([(p["x"], p["y"]) for p in region], dtype=float)
+            pts = np.array([(p["x"], p["y"]) for p in nb], dtype=float) if nb is not None and len(nb) \
+                else np.zeros((0, 2))
+            cell, final = planar.voronoi_cell(site, reg, pts, radius)
+            out_cells.append([{"x": float(a), "y": float(b)} for a, b in cell])
+            out_final.append(bool(final))
+        return pd.DataFrame({"cell": out_cells, "final": out_final})
+    return cells
+
+
 def _cells_round(tasks: DataFrame, sites: DataFrame, keys: list[str], radius: float) -> DataFrame:
-    """One round: clip every task's region by the sites within ``radius``."""
+    """One round: clip every task's region by the sites within ``radius``.
+
+    Neighbours are gathered per task with ``collect_list``; a task's list
+    holds only the sites within the search radius, so its size follows the
+    local site density, not the table size.  Tasks with no neighbour keep
+    an empty list."""
     light = tasks.select(*keys, "site_x", "site_y")
     near = radius_join(light, sites.select(F.col("site_x").alias("nx"), F.col("site_y").alias("ny")),
                        radius, left_xy=("site_x", "site_y"), right_xy=("nx", "ny"))
-    near = near.where(F.col("distance") > 0).select(*keys, F.col("_rx").alias("nx"),
-                                                    F.col("_ry").alias("ny"))
-    grouped = tasks.select(*keys, "site_x", "site_y", "region").join(near, keys, "left")
+    near = near.where(F.col("distance") > 0)
+    lists = near.groupBy(*keys).agg(F.collect_list(F.struct(F.col("_rx").alias("x"),
+                                                            F.col("_ry").alias("y"))).alias("nb"))
+    joined = tasks.select(*keys, *[c for c in ("site_x", "site_y") if c not in keys], "region") \
+        .join(lists, keys, "left")
+    res = _cell_udf(radius)("site_x", "site_y", "region",
+                            F.coalesce("nb", F.array().cast(CELL_DDL)))
     extra = [c for c in ("site_x", "site_y") if c not in keys]
-    schema = ", ".join([f"`{k}` {t}" for k, t in _key_types(tasks, keys)]
-                       + [f"{c} double" for c in extra] + [f"cell {CELL_DDL}", "final boolean"])
-
-    def clip(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        site = np.array([first["site_x"], first["site_y"]], dtype=float)
-        region = np.array([(p["x"], p["y"]) for p in first["region"]], dtype=float)
-        nb = pdf[["nx", "ny"]].dropna().to_numpy(dtype=float)
-        cell, final = planar.voronoi_cell(site, region, nb, radius)
-        row = {k: first[k] for k in keys}
-        row.update(site_x=site[0], site_y=site[1],
-                   cell=[{"x": float(a), "y": float(b)} for a, b in cell], final=bool(final))
-        return pd.DataFrame([row])[[*keys, *extra, "cell", "final"]]
-
-    return grouped.groupBy(*keys).applyInPandas(clip, schema)
-
-
-def _key_types(df: DataFrame, keys):
-    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
-    return [(k, types[k]) for k in keys]
+    return joined.select(*keys, *extra, res.alias("_r")).select(*keys, *extra, "_r.cell", "_r.final")
 
 
 def voronoi_cells(tasks: DataFrame, sites: DataFrame, keys: list[str],
