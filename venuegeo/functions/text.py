@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,15 +75,74 @@ def lcs_length(a: str, b: str) -> int:
     return len(a) - bin(v).count("1")
 
 
+def lcs_lengths(a: list, b: list) -> np.ndarray:
+    """LCS lengths of many string pairs at once.
+
+    Pairs whose first string has at most 64 characters run the
+    bit-parallel recurrence on ``uint64`` words for the whole batch, one
+    vector step per position of the second strings; longer ones fall back
+    to :func:`lcs_length`."""
+    n = len(a)
+    out = np.zeros(n, dtype=np.int64)
+    short = [i for i in range(n) if len(a[i]) <= 64]
+    for i in range(n):
+        if len(a[i]) > 64:
+            out[i] = lcs_length(a[i], b[i])
+    if not short:
+        return out
+    sa = [a[i] for i in short]
+    sb = [b[i] for i in short]
+
+    def packed(strings):
+        """Code points of all strings in one array, with per-string offsets."""
+        lens = np.array([len(x) for x in strings], dtype=np.int64)
+        flat = np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32)
+        starts = np.concatenate([[0], np.cumsum(lens)[:-1]]) if len(lens) else lens
+        return flat, lens, starts
+
+    # Distinct first strings get one row of match masks each, indexed by a
+    # compact alphabet; column K (past the alphabet) never matches.
+    a_idx, uniq = pd.factorize(pd.Series(sa, dtype=object), sort=False)
+    ua = list(uniq)
+    fa, lens_a, starts_a = packed(ua)
+    alphabet = np.unique(fa)
+    k = len(alphabet)
+    masks = np.zeros((len(ua), k + 1), dtype=np.uint64)
+    rows_a = np.repeat(np.arange(len(ua)), lens_a)
+    pos_in_a = np.arange(len(fa)) - np.repeat(starts_a, lens_a)
+    np.bitwise_or.at(masks, (rows_a, np.searchsorted(alphabet, fa)),
+                     np.left_shift(np.uint64(1), pos_in_a.astype(np.uint64)))
+    la = lens_a[a_idx]
+    full = np.where(la >= 64, np.uint64(0xFFFFFFFFFFFFFFFF),
+                    (np.uint64(1) << la.astype(np.uint64)) - np.uint64(1)).astype(np.uint64)
+    fb, lens_b, starts_b = packed(sb)
+    wb = int(lens_b.max()) if len(lens_b) else 0
+    cb = np.full((len(sb), max(wb, 1)), k, dtype=np.int64)
+    if len(fb) and k:
+        pos = np.searchsorted(alphabet, fb)
+        hit = (pos < k) & (alphabet[np.minimum(pos, k - 1)] == fb)
+        rows_b = np.repeat(np.arange(len(sb)), lens_b)
+        cols_b = np.arange(len(fb)) - np.repeat(starts_b, lens_b)
+        cb[rows_b, cols_b] = np.where(hit, pos, k)
+    v = full.copy()
+    with np.errstate(over="ignore"):
+        for j in range(wb):
+            u = v & masks[a_idx, cb[:, j]]
+            v = ((v + u) | (v - u)) & full
+    out[short] = la - np.bitwise_count(v & full).astype(np.int64)
+    return out
+
+
 def _cost_series(a: pd.Series, b: pd.Series, source_side: bool) -> pd.Series:
-    out = []
-    for x, y in zip(a, b):
-        if x is None or y is None or (isinstance(x, float)) or (isinstance(y, float)):
-            out.append(None)
-            continue
-        common = lcs_length(x, y)
-        out.append((len(x) if source_side else len(y)) - common)
-    return pd.Series(out, dtype="Int32")
+    valid = a.notna() & b.notna()
+    res = pd.Series([None] * len(a), dtype="Int32")
+    if valid.any():
+        av = a[valid].tolist()
+        bv = b[valid].tolist()
+        common = lcs_lengths(av, bv)
+        lens = np.array([len(x) for x in (av if source_side else bv)])
+        res[valid.to_numpy()] = (lens - common).astype("int32")
+    return res
 
 
 @pandas_udf(IntegerType())
