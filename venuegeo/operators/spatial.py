@@ -220,3 +220,33 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+# --------------------------------------------------------------------------
+# Points within disks of varying radius
+# --------------------------------------------------------------------------
+
+def within_disks_join(points: DataFrame, disks: DataFrame, x: str = "x", y: str = "y",
+                      cx: str = "cx", cy: str = "cy", r: str = "r", base: float = 1.0,
+                      slack: float = 1e-9) -> DataFrame:
+    """Pairs of a point and a disk containing it (distance <= r, with a
+    relative ``slack`` so rounding never drops a boundary point).
+
+    Disks of any size share one multi-level grid: each goes to the level
+    whose cell side is at least its diameter, so it covers at most 2x2
+    cells; points probe one cell per level in use."""
+    size_level = F.greatest(F.lit(0), F.coalesce(
+        F.ceil(F.log2(F.lit(2.0) * F.col(r) / F.lit(float(base)))).cast("int"), F.lit(0)))
+    d = disks.withColumn("_level", size_level)
+    side = F.lit(float(base)) * F.pow(F.lit(2.0), F.col("_level"))
+    d = d.withColumn("_cx", F.explode(F.sequence(F.floor((F.col(cx) - F.col(r)) / side).cast("long"),
+                                                 F.floor((F.col(cx) + F.col(r)) / side).cast("long"))))
+    d = d.withColumn("_cy", F.explode(F.sequence(F.floor((F.col(cy) - F.col(r)) / side).cast("long"),
+                                                 F.floor((F.col(cy) + F.col(r)) / side).cast("long"))))
+    levels = sorted(row[0] for row in d.select("_level").distinct().collect())
+    if not levels:
+        return points.join(disks, F.lit(False))
+    probes = probe_cells(points, levels, x=x, y=y, base=base)
+    joined = probes.join(d, ["_level", "_cx", "_cy"])
+    d2 = (F.col(x) - F.col(cx)) ** 2 + (F.col(y) - F.col(cy)) ** 2
+    return joined.where(d2 <= (F.col(r) ** 2) * (1.0 + slack)).drop("_level", "_cx", "_cy")

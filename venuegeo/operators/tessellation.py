@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from venuegeo.functions import planar
-from venuegeo.operators.spatial import radius_join
+from venuegeo.operators.spatial import radius_join, within_disks_join
 from venuegeo.session import cut_lineage
 
 CELL_DDL = "array<struct<x:double,y:double>>"
@@ -88,29 +88,52 @@ def _cells_round(tasks: DataFrame, sites: DataFrame, keys: list[str], radius: fl
     return joined.select(*keys, *extra, res.alias("_r")).select(*keys, *extra, "_r.cell", "_r.final")
 
 
+def _finish_cells(cells: DataFrame, sites: DataFrame, keys: list[str]) -> DataFrame:
+    """Make unsettled cells exact in one pass.
+
+    A site ``t`` can cut a convex cell of site ``s`` only if some vertex
+    ``v`` of the cell is nearer to ``t`` than to ``s``, so ``t`` lies in the
+    disk centred on ``v`` through ``s``.  Clipping each cell by the sites in
+    the union of its vertex disks therefore gives the exact cell, however
+    far those sites are; the disk join touches only sites near the cell."""
+    extra = [c for c in ("site_x", "site_y") if c not in keys]
+    verts = cells.select(*keys, *extra, F.explode("cell").alias("v")).select(
+        *keys, *extra, F.col("v.x").alias("cx"), F.col("v.y").alias("cy"),
+        F.hypot(F.col("v.x") - F.col("site_x"), F.col("v.y") - F.col("site_y")).alias("r"))
+    pts = sites.select(F.col("site_x").alias("nx"), F.col("site_y").alias("ny"))
+    hits = within_disks_join(pts, verts, x="nx", y="ny")
+    hits = hits.where((F.col("nx") != F.col("site_x")) | (F.col("ny") != F.col("site_y")))
+    lists = hits.select(*keys, "nx", "ny").distinct().groupBy(*keys).agg(
+        F.collect_list(F.struct(F.col("nx").alias("x"), F.col("ny").alias("y"))).alias("nb"))
+    joined = cells.join(lists, keys, "left")
+    res = _cell_udf(math.inf)("site_x", "site_y", "cell", F.coalesce("nb", F.array().cast(CELL_DDL)))
+    return joined.select(*keys, *extra, res.alias("_r")).select(*keys, *extra, "_r.cell", "_r.final")
+
+
 def voronoi_cells(tasks: DataFrame, sites: DataFrame, keys: list[str],
-                  start_radius: float = 64.0, growth: float = 8.0) -> DataFrame:
+                  start_radius: float = 64.0, growth: float = 4.0, radius_rounds: int = 2) -> DataFrame:
     """Cells for ``tasks`` (``keys``, ``site_x``, ``site_y``, convex
     ``region``) among ``sites`` (distinct ``site_x``, ``site_y``).
 
-    Returns ``keys``, ``site_x``, ``site_y`` and the convex ``cell``."""
-    span_row = tasks.select(F.explode("region").alias("p")).agg(
-        F.max("p.x") - F.min("p.x"), F.max("p.y") - F.min("p.y")).first()
-    span = math.hypot(span_row[0] or 0.0, span_row[1] or 0.0)
+    ``radius_rounds`` rounds clip each region by the sites within a growing
+    radius and settle the cells whose farthest vertex is within half of it;
+    the few cells left (on the hull of the data or in empty areas) are then
+    finished exactly by :func:`_finish_cells`, whose vertex disks are small
+    once the cell is close to final.  Returns ``keys``, ``site_x``,
+    ``site_y`` and the convex ``cell``."""
     radius = float(start_radius)
     remaining = tasks
     done = []
-    while True:
-        last = radius >= 2.0 * span + 1.0
+    rest = None
+    for _ in range(radius_rounds):
         out = cut_lineage(_cells_round(remaining, sites, keys, radius))
-        if last:
-            done.append(out)
-            break
         done.append(out.where("final"))
-        remaining = cut_lineage(remaining.join(out.where(~F.col("final")).select(*keys), keys, "left_semi"))
-        if remaining.isEmpty():
-            break
+        rest = out.where(~F.col("final"))
+        remaining = rest.select(*keys, *[c for c in ("site_x", "site_y") if c not in keys],
+                                F.col("cell").alias("region"))
         radius = float(math.ceil(radius * growth))
+    if rest is not None:
+        done.append(cut_lineage(_finish_cells(rest, sites, keys)))
     cells = done[0]
     for d in done[1:]:
         cells = cells.unionByName(d)
