@@ -169,3 +169,44 @@ def test_distance_to_clipped_is_exact_in_concave_notch():
     assert planar.distance_to_clipped(8.0, 9.0, l_shape, cell) == pytest.approx(math.hypot(4, 1))
     assert planar.distance_to_clipped(8.0, 6.0, l_shape, cell) == pytest.approx(2.0)
     assert planar.distance_to_clipped(3.0, 3.0, l_shape, cell) == 0.0
+
+
+def test_licence_flag_reasons_match_brute_force(spark):
+    rnd = random.Random(23)
+    radius_m = 6378137.0
+
+    def to_degrees(x, y):
+        return {"x": math.degrees(x / radius_m), "y": math.degrees(2 * math.atan(math.exp(y / radius_m)) - math.pi / 2)}
+
+    def word():
+        return "".join(rnd.choice("abcXY ") for _ in range(rnd.randint(2, 9)))
+
+    bars = [(i, rnd.choice([word(), word(), None]), rnd.uniform(0, 300), rnd.uniform(0, 300)) for i in range(40)]
+    bars.append((40, bars[0][1], bars[0][2], bars[0][3]))  # repeated export of one bar
+    lic = []
+    for j in range(50):
+        pts = [(rnd.uniform(0, 300), rnd.uniform(0, 300)) for _ in range(rnd.choice([1, 1, 2]))]
+        lic.append((j, rnd.choice([word(), None]), rnd.choice([word(), word(), None]), pts))
+    venues = spark.createDataFrame(bars, "ogc_fid long, name string, x double, y double")
+    licences = spark.createDataFrame(
+        [(j, t, a, [to_degrees(x, y) for x, y in pts]) for j, t, a, pts in lic],
+        "line_no long, trade_name string, applicant string, points array<struct<x:double,y:double>>")
+    got = {r.ogc_fid: (r.n_trade_name, r.n_applicant, r.liquor_license)
+           for r in linkage.licence_flag_reasons(venues, licences).collect()}
+
+    def cost(s, t):
+        return len(s) - lcs_length(s, t)
+
+    want = {}
+    for fid, name, x, y in bars:
+        n_trade = n_app = 0
+        for _, trade, applicant, pts in lic:
+            near = min(math.hypot(x - px, y - py) for px, py in pts) <= 50.0
+            if name is not None and trade is not None and near and cost(name, trade) <= 4:
+                n_trade += 1
+            if name is not None and applicant is not None and cost(name, applicant) <= 4:
+                n_app += 1
+        want[fid] = (n_trade, n_app, n_trade > 0 or n_app > 0)
+    assert got == want
+    flags = {r.ogc_fid: r.liquor_license for r in linkage.licence_flag(venues, licences).collect()}
+    assert flags == {fid: v[2] for fid, v in want.items()}

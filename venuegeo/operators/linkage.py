@@ -122,6 +122,28 @@ def licence_flag(venues: DataFrame, licences: DataFrame, radius: float = 50.0, m
         .select("ogc_fid", F.coalesce("_hit", F.lit(False)).alias("liquor_license"))
 
 
+def licence_flag_reasons(venues: DataFrame, licences: DataFrame, radius: float = 50.0,
+                         max_cost: int = 4) -> DataFrame:
+    """Which part of the default rule set each bar's licence flag.
+
+    One row per bar row: ``n_trade_name`` nearby licences with a close
+    trade name, ``n_applicant`` licences at any distance with a close
+    applicant, the two tests as booleans and ``liquor_license`` (either
+    test).  Both counts come from the same pair-free joins as the flag."""
+    by_trade = trade_name_pairs(venues, licences, radius, max_cost) \
+        .groupBy("ogc_fid").agg(F.countDistinct("line_no").alias("n_trade_name"))
+    by_applicant = applicant_match_counts(venues, licences, max_cost) \
+        .withColumnRenamed("n_matches", "n_applicant")
+    out = venues.select("ogc_fid", "name").join(by_trade, "ogc_fid", "left") \
+        .join(by_applicant, "ogc_fid", "left")
+    n_trade = F.coalesce("n_trade_name", F.lit(0)).cast("long")
+    n_app = F.coalesce("n_applicant", F.lit(0)).cast("long")
+    return out.select(
+        "ogc_fid", "name", n_trade.alias("n_trade_name"), n_app.alias("n_applicant"),
+        (n_trade > 0).alias("by_trade_name"), (n_app > 0).alias("by_applicant"),
+        ((n_trade > 0) | (n_app > 0)).alias("liquor_license"))
+
+
 # --------------------------------------------------------------------------
 # Address overrides
 # --------------------------------------------------------------------------

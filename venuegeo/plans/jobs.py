@@ -274,6 +274,13 @@ def bar_licence_flag(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return stored.select("ogc_fid", "liquor_license")
 
 
+def licence_flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bar, which test of the default licence rule set its flag, with the
+    number of licences behind each test, for auditing the permissive rule."""
+    venues, lic = _venues_and_licences(spark, data_dir)
+    return linkage.licence_flag_reasons(venues, lic)
+
+
 def bar_licence_flag_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Licence flag needing a nearby licence for both name tests, ignoring case."""
     return bar_licence_flag(spark, data_dir, out_dir, strict=True)
@@ -375,6 +382,27 @@ def all_bars_listing(spark: SparkSession, data_dir: str, table_path: str | None
     return spark.read.parquet(table_path)
 
 
+def bar_capacity_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published capacity summed per most specific gazetteer place.
+
+    Each published bar is labelled by the place containing its point (NULL
+    when none does); per place the report gives the number of bars, of
+    licensed bars, of bars with a known occupancy, and the summed occupancy
+    and floor area.  Aggregation is partial before the shuffle, so a place
+    holding a large share of the bars costs one row per task."""
+    final = _build(spark, data_dir).final
+    bounds = readers.read_table(spark, data_dir, "place_bounds")
+    labels = geocode.label_points(final.select("x", "y"), bounds, x="x", y="y", keys=("x", "y"))
+    labelled = final.join(labels.select("x", "y", "place", "level"), ["x", "y"], "left")
+    return labelled.groupBy("place", "level").agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.count(F.when(F.col("liquor_license"), True)).alias("n_licensed"),
+        F.count("occupancy").alias("n_with_occupancy"),
+        F.sum("occupancy").alias("total_occupancy"),
+        F.sum("avg_sq_footage").alias("total_sq_footage"),
+    )
+
+
 def nearest_bars_with_capacity(spark: SparkSession, data_dir: str,
                                location: tuple[float, float] = DEFAULT_LOCATION, k: int = 5) -> DataFrame:
     """The ``k`` published bars nearest a location with their capacity."""
