@@ -139,6 +139,33 @@ def test_free_insert_blocking_loses_no_match(spark):
     assert got == want
 
 
+def test_free_insert_blocking_loses_no_match_on_long_names(spark):
+    rnd = random.Random(13)
+    alphabet = "abcXY \u00e9\U0001F37A"
+    names = list({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(5, 22))) for _ in range(80)})
+    targets = list({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(120)})
+    # Targets that hold a name with a few characters dropped or inserted.
+    for n in names[:30]:
+        drop = set(rnd.sample(range(len(n)), rnd.randint(0, 5)))
+        kept = "".join(c for i, c in enumerate(n) if i not in drop)
+        targets.append("".join(c + rnd.choice(["", "a", "Z"]) for c in kept))
+    targets = list(set(targets))
+    src = spark.createDataFrame([(n,) for n in names] + [(None,)], "src string")
+    tgt = spark.createDataFrame([(t,) for t in targets] + [(None,)], "tgt string")
+    got = {(r.src, r.tgt, r.cost) for r in linkage.free_insert_matches(src, tgt, 4).collect()}
+    want = {(n, t, len(n) - lcs_length(n, t)) for n in names for t in targets if len(n) - lcs_length(n, t) <= 4}
+    assert len(want) > 30
+    assert got == want
+
+
+def test_ordered_char_pairs_brute_force(spark):
+    words = ["", "a", "aa", "abca", "b\u00e9\U0001F37Ab"]
+    got = {(r.t, r.pair) for r in linkage.ordered_char_pairs(
+        spark.createDataFrame([(w,) for w in words], "t string")).collect()}
+    want = {(w, w[i] + w[j]) for w in words for i in range(len(w)) for j in range(i + 1, len(w))}
+    assert got == want
+
+
 def test_voronoi_cell_areas_sum_to_region():
     rnd = np.random.default_rng(2)
     sites = rnd.uniform(0, 100, size=(40, 2))

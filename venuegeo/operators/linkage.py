@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuegeo.functions.text import edit_cost_free_delete, edit_cost_free_insert, first_field
+from venuegeo.functions.text import (edit_cost_free_delete, edit_cost_free_insert, first_field,
+                                     free_insert_cost_bound)
 from venuegeo.operators.spatial import radius_join
 
 
@@ -43,16 +44,34 @@ def _chars(col) -> "F.Column":
     return F.filter(F.split(s, ""), lambda c: c != "")
 
 
+def ordered_char_pairs(strings: DataFrame, col: str = "t") -> DataFrame:
+    """``(col, pair)`` for every ordered pair of characters ``a``, ``b``
+    that occur in that order in the string (``a`` before some later ``b``);
+    ``pair`` is ``a`` followed by ``b``.  At most the square of the number
+    of distinct characters per string, built within the row."""
+    arr = _chars(col)
+    distinct = F.array_distinct(arr)
+    first = lambda c: F.array_position(arr, c)
+    last = lambda c: F.size(arr) - F.array_position(F.reverse(arr), c) + 1
+    pairs = F.flatten(F.transform(distinct, lambda a: F.transform(
+        F.filter(distinct, lambda b: first(a) < last(b)), lambda b: F.concat(a, b))))
+    return strings.select(col, F.explode(F.array_distinct(pairs)).alias("pair"))
+
+
 def free_insert_matches(sources: DataFrame, targets: DataFrame, max_cost: int,
                         src: str = "src", tgt: str = "tgt") -> DataFrame:
     """Distinct ``(src, tgt, cost)`` with ``len(src) - LCS(src, tgt) <= max_cost``
     for sources longer than ``max_cost`` characters.
 
     Blocking key, lossless: if at most ``max_cost`` characters of ``src``
-    are dropped, then of any ``max_cost + 1`` positions at least one
-    survives, so its character occurs in ``tgt``.  Each source is keyed by
-    its ``max_cost + 1`` rarest characters (by frequency among targets) and
-    each target by its distinct characters; candidates share a key.
+    are dropped, then of any ``max_cost + 1`` disjoint groups of positions
+    at least one survives whole, and its characters occur in ``tgt`` in
+    the same order.  Sources of at least ``2 * (max_cost + 1)`` characters
+    are keyed by ``max_cost + 1`` ordered pairs of their rarest characters
+    (by frequency among targets) and each target by its ordered character
+    pairs; shorter sources are keyed by their ``max_cost + 1`` rarest
+    single characters and targets by their distinct characters.
+    Candidates share a key.
     Shorter sources match every non-NULL target and are left to the caller,
     who can count them without pairs."""
     s = sources.select(F.col(src).alias("s")).where(F.col("s").isNotNull()).distinct() \
@@ -60,12 +79,22 @@ def free_insert_matches(sources: DataFrame, targets: DataFrame, max_cost: int,
     t = targets.select(F.col(tgt).alias("t")).where(F.col("t").isNotNull()).distinct()
     t_chars = t.select("t", F.explode(F.array_distinct(_chars("t"))).alias("ch"))
     freq = t_chars.groupBy("ch").agg(F.count(F.lit(1)).alias("freq"))
-    s_pos = s.select("s", F.posexplode(_chars("s")).alias("pos", "ch"))
+    s_pos = s.select("s", F.length("s").alias("_len"), F.posexplode(_chars("s")).alias("pos", "ch"))
     s_pos = s_pos.join(freq, "ch", "left").withColumn("freq", F.coalesce("freq", F.lit(0)))
     w = Window.partitionBy("s").orderBy("freq", "pos")
-    keys = s_pos.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_cost + 1) \
-        .select("s", "ch").distinct()
-    cand = keys.join(t_chars, "ch").select("s", "t").distinct()
+    ranked = s_pos.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2 * (max_cost + 1))
+    # Sources of at least 2 * (max_cost + 1) characters: the rarest positions
+    # form max_cost + 1 disjoint pairs, one of which survives whole, so the
+    # target holds its two characters in the same order.
+    long_src = F.col("_len") >= 2 * (max_cost + 1)
+    pair_keys = ranked.where(long_src).groupBy("s", F.floor((F.col("_r") - 1) / 2).alias("_g")) \
+        .agg(F.min(F.struct("pos", "ch")).alias("_a"), F.max(F.struct("pos", "ch")).alias("_b")) \
+        .select("s", F.concat(F.col("_a.ch"), F.col("_b.ch")).alias("pair")).distinct()
+    pair_cand = pair_keys.join(ordered_char_pairs(t), "pair").select("s", "t")
+    char_keys = ranked.where(~long_src & (F.col("_r") <= max_cost + 1)).select("s", "ch").distinct()
+    char_cand = char_keys.join(t_chars, "ch").select("s", "t")
+    cand = pair_cand.unionByName(char_cand).distinct() \
+        .where(free_insert_cost_bound("s", "t", max_cost))
     scored = cand.withColumn("cost", edit_cost_free_insert("s", "t"))
     return scored.where(F.col("cost") <= max_cost) \
         .select(F.col("s").alias(src), F.col("t").alias(tgt), "cost")
