@@ -160,7 +160,7 @@ def licence_flag_reasons(venues: DataFrame, licences: DataFrame, radius: float =
     applicant, the two tests as booleans and ``liquor_license`` (either
     test).  Both counts come from the same pair-free joins as the flag."""
     by_trade = trade_name_pairs(venues, licences, radius, max_cost) \
-        .groupBy("ogc_fid").agg(F.countDistinct("line_no").alias("n_trade_name"))
+        .groupBy("ogc_fid").agg(F.count(F.lit(1)).alias("n_trade_name"))
     by_applicant = applicant_match_counts(venues, licences, max_cost) \
         .withColumnRenamed("n_matches", "n_applicant")
     out = venues.select("ogc_fid", "name").join(by_trade, "ogc_fid", "left") \
