@@ -6,7 +6,9 @@ Each takes ``(spark, data_dir)`` and covers the whole of its table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.quality_rules import judge_by_divergence
 from venuegeo.llm.url_filter import UrlRule, judge_urls
 
@@ -26,3 +28,9 @@ def quality_by_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by rules that reach its aliases."""
     return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document; the least doc_id of each is kept."""
+    groups = near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
