@@ -5,9 +5,12 @@ Each takes ``(spark, data_dir)`` and covers the whole of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuegeo.llm.byte_bpe import decode_ids, encode_texts
 from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.quality_rules import judge_by_divergence
 from venuegeo.llm.url_filter import UrlRule, judge_urls
@@ -34,3 +37,11 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document; the least doc_id of each is kept."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, decoded again, as digests."""
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks)
+    return coded.select("doc_id", F.expr("bigint(length(ids) div 4)").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
