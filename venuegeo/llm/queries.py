@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from venuegeo.llm.byte_bpe import decode_ids, encode_texts
 from venuegeo.llm.near_duplicates import near_duplicate_groups
+from venuegeo.llm.packing import pack_documents
 from venuegeo.llm.quality_rules import judge_by_divergence
 from venuegeo.llm.url_filter import UrlRule, judge_urls
 
@@ -45,3 +46,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     coded = decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks)
     return coded.select("doc_id", F.expr("bigint(length(ids) div 4)").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every document lies in sequences of 1024 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(_documents(spark, data_dir), path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
