@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from venuegeo.llm.byte_bpe import decode_ids, encode_texts
 from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
+from venuegeo.llm.quality_model import score_quality
 from venuegeo.llm.quality_rules import judge_by_divergence
 from venuegeo.llm.url_filter import UrlRule, judge_urls
 
@@ -54,3 +55,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     pieces = pack_documents(_documents(spark, data_dir), path)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def weakly_supervised_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and verdict of every document, learned from heuristics."""
+    return score_quality(_documents(spark, data_dir))
