@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegeo.llm.components import connected_components
-from venuegeo.llm.storage import stored
+from venuegeo.llm.storage import join_ids, stored
 from venuegeo.llm.text_arrays import long_lists, mix, slices, text_shingles
 
 
@@ -62,7 +62,15 @@ def _exact(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Itera
         a, b = (text_shingles(batch.column(c), width) for c in ("text_a", "text_b"))
         both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)]
         linked = [100 * i >= percent * (len(x) + len(y) - i) for x, y, i in zip(a, b, both)]
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        kept = [c for c in batch.schema.names if c not in ("text_a", "text_b")]
+        yield batch.select(kept).filter(pa.array(linked, pa.bool_()))
+
+
+def jaccard_at_least(pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those rows of ``pairs`` whose ``text_a`` and ``text_b`` are similar enough by their
+    full shingle sets, without the texts."""
+    schema = pairs.drop("text_a", "text_b").schema
+    return pairs.mapInArrow(partial(_exact, width=width, percent=percent), schema)
 
 
 def _least_common(n: Column, o: NearDuplicateOptions) -> Column:
@@ -104,12 +112,12 @@ def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, o: NearDupl
     likely = F.when(F.size("union") < o.k, 100 * shared >= o.percent * F.size("union")).otherwise(
         shared >= o.least_shared)
     pairs = stored(pairs.where(likely).select("a", "b"), "likely-pairs")
-    named = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    needed = stored(texts.join(named, "id").dropDuplicates(["id"]), "paired-texts")
+    named = stored(pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct(),
+                   "paired-documents")
+    needed = stored(join_ids(texts, named, "id", "left_semi").dropDuplicates(["id"]), "paired-texts")
     for side in ("a", "b"):
         pairs = pairs.join(needed.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    schema = pairs.select("a", "b").schema
-    return pairs.mapInArrow(partial(_exact, width=o.width, percent=o.percent), schema)
+    return jaccard_at_least(pairs, o.width, o.percent)
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegeo.llm.byte_bpe import decode_ids, encode_texts
+from venuegeo.llm.line_dedup import drop_repeated_lines
 from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
 from venuegeo.llm.quality_model import score_quality
@@ -60,3 +61,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def weakly_supervised_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every document, learned from heuristics."""
     return score_quality(_documents(spark, data_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that match an earlier line of the corpus."""
+    return drop_repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_removed_lines", "text")

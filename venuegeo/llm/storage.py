@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import broadcast
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,3 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Join ``df`` with a stored table of few columns on ``key``.
+
+    Up to ``broadcast_rows`` rows (some tens of MB) it goes to all executors and ``df`` stays
+    where it is; beyond that both sides are shuffled."""
+    small = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
+    return df.join(broadcast(ids) if small else ids, key, how)
