@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegeo.llm.byte_bpe import decode_ids, encode_texts
+from venuegeo.llm.language_model import score_texts
 from venuegeo.llm.line_dedup import drop_repeated_lines
 from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
@@ -66,3 +67,9 @@ def weakly_supervised_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that match an earlier line of the corpus."""
     return drop_repeated_lines(_documents(spark, data_dir)).select("doc_id", "n_removed_lines", "text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one document in seven is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(_documents(spark, data_dir), held_out)
