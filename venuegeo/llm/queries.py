@@ -17,6 +17,7 @@ from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
 from venuegeo.llm.quality_model import score_quality
 from venuegeo.llm.quality_rules import judge_by_divergence
+from venuegeo.llm.repeated_passages import drop_repeated_passages
 from venuegeo.llm.url_filter import UrlRule, judge_urls
 
 URL_RULES = [UrlRule("block", "net"), UrlRule("allow", "example.net", "/en/"),
@@ -73,3 +74,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; one document in seven is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(_documents(spark, data_dir), held_out)
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    left = drop_repeated_passages(_documents(spark, data_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

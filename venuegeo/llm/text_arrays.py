@@ -38,9 +38,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+class PrefixHashes:
+    """Polynomial hashes of any strings of ``data``, from sums over its prefixes."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * _powers("up", len(data)), out=self.sums[1:])
+        self.down = _powers("down", len(data) + 1)
+
+    def of(self, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Hashes of the strings at ``starts``, each of its ``length``."""
+        return mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts])
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row and the offsets of each (null: empty)."""
-    column = column.fill_null("").cast(pa.large_string())
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if len(column) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -79,9 +92,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, A-Z taken as a-z."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[_LOWER[data]] * _powers("up", len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers("down", len(data) + 1)[starts])
+    return PrefixHashes(_LOWER[data]).of(starts, ends - starts)
 
 
 def shingle_sets(words: np.ndarray, bounds: np.ndarray, width: int = 5) -> list[np.ndarray]:
