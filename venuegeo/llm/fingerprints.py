@@ -35,7 +35,8 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     # Three hashes of each paragraph: the wide lanes read 32 bits each of the first two,
     # the narrow lanes one bit each of the third.
     low = f"{2**WIDE_BITS - 1}L"
-    hashes = [f"_{out}{seed}" for seed in range(3)]
+    longest = max(map(len, df.columns))
+    hashes = ["_" * longest + f"h{seed}" for seed in range(3)]  # no other column has so long a name
     for seed, name in enumerate(hashes):
         df = df.withColumn(name, F.expr(f"transform(split(coalesce({text}, ''), '\\n'), p -> xxhash64(p, {seed}))"))
     lanes = [F.size(hashes[0]).cast("long")] + [

@@ -189,9 +189,13 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     All other columns, documents that lose nothing, null texts and rows without a key stay as
     they are.  A document may be left with an empty text."""
     gone = stored(repeated_lines(documents, key, text, options), "repeated-lines")
-    gone = gone.groupBy(F.col("id").alias("_id")).agg(F.collect_list("line").alias("_gone"))
-    kept = F.expr(f"array_join(transform(array_except(sequence(0, size(split(`{text}`, '\\n')) - 1), _gone),"
-                  f" i -> get(split(`{text}`, '\\n'), i)), '\\n')")
-    joined = documents.join(gone, documents[key] == F.col("_id"), "left")
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).withColumn(
-        "n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)).cast("long")).drop("_id", "_gone")
+    gone = gone.groupBy("id").agg(F.collect_list("line").alias("gone"))
+    # The outer transform only names the lines, so that they are split once for each text.
+    kept = F.expr(f"transform(array(split(doc.`{text}`, '\\n')), lines -> array_join(transform("
+                  "array_except(sequence(0, size(lines) - 1), gone), i -> get(lines, i)), '\\n'))[0]")
+    # Other columns wait in a struct, whatever their names are.
+    joined = documents.select(F.struct("*").alias("doc")).join(gone, F.col(f"doc.`{key}`") == F.col("id"), "left")
+    columns = {c: F.col(f"doc.`{c}`") for c in documents.columns}
+    columns[text] = F.when(F.col("gone").isNull(), columns[text]).otherwise(kept)
+    columns["n_removed_lines"] = F.coalesce(F.size("gone"), F.lit(0)).cast("long")
+    return joined.select(*[value.alias(name) for name, value in columns.items()])

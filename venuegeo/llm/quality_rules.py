@@ -58,8 +58,8 @@ def with_repeated_window_words(df: DataFrame, words: str, out: str, width: int =
     twice or more in the same text.
 
     Each window becomes one long: its hash, whose lowest bits make room for its
-    position.  After sorting, equal windows are neighbours, and the full hashes
-    settle whether they are equal.
+    position.  After sorting, equal windows are neighbours, and the bits of the
+    hash that are left tell them from others.
     """
     windows = F.when(F.size(words) >= width, F.transform(
         F.sequence(F.lit(0), F.size(words) - width),
