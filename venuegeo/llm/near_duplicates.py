@@ -8,7 +8,9 @@ Jaccard similarity of the full sets decides about the rest.
 No list is ever expanded into all of its pairs.  Equal sets are one class from the start.
 Each list first compares its members with one leader only, which joins the many copies
 of a text at once.  Only members that are then still in different components are compared
-with one another.
+with one another, and of those only pairs that could be similar enough if they had every
+shingle in common that either shares with any of them.  That leaves out the many copies of a
+text with so many edits of their own that they are linked with nothing.
 """
 
 from __future__ import annotations
@@ -57,6 +59,13 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int, k: int) -> Iterator
                                long_lists(np.concatenate(retained), bounds)], ["id", "n", "h1", "h2", "sketch"])
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        sets = text_shingles(batch.column("text"), width)
+        yield pa.record_batch([batch.column("id"), long_lists(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]))],
+                              ["id", "shingles"])
+
+
 def _exact(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text_a"):
         a, b = (text_shingles(batch.column(c), width) for c in ("text_a", "text_b"))
@@ -103,6 +112,15 @@ def _inverted_lists(sketches: DataFrame, o: NearDuplicateOptions) -> DataFrame:
                              "s.v", "x", "n", "rank")
 
 
+def _own_shingles(texts: DataFrame, ids: DataFrame, o: NearDuplicateOptions) -> DataFrame:
+    """``(x, own)``: how many shingles a document has that no other of ``ids`` has."""
+    sets = join_ids(texts, ids, "id", "left_semi").mapInArrow(
+        partial(_shingles, width=o.width), f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
+    holders = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(
+        F.min("id").alias("x"), F.max("id").alias("last"))
+    return holders.where("x = last").groupBy("x").agg(F.count("*").alias("own"))
+
+
 def _linked(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, o: NearDuplicateOptions) -> DataFrame:
     """Those of ``pairs(a, b)`` whose full sets are similar enough."""
     for side in ("a", "b"):
@@ -148,10 +166,16 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     groups = connected_components(links).withColumnRenamed("id", "x")
     placed = stored(lists.join(groups, "x", "left").withColumn("g", F.coalesce("component_id", "x")), "placed")
     split = placed.groupBy("v").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
-    apart = placed.join(split.select("v"), "v").select("v", "x", "n", "g")
-    other = apart.select("v", F.col("x").alias("y"), F.col("n").alias("m"), F.col("g").alias("h"))
+    apart = stored(placed.join(split.select("v"), "v").select("v", "x", "n", "g"), "apart")
+    own = _own_shingles(texts, stored(apart.select(F.col("x").alias("id")).distinct(), "apart-documents"), o)
+    apart = apart.join(stored(own, "own-shingles"), "x", "left").select(
+        "v", "x", "n", "g", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    other = apart.select("v", F.col("x").alias("y"), F.col("n").alias("m"), F.col("g").alias("h"),
+                         F.col("common").alias("others"))
+    most = F.least("common", "others")
     rest = apart.join(other, "v").where("x < y and g <> h").where(
-        _similar_size(F.col("n"), F.col("m"), o)).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+        100 * most >= o.percent * (F.col("n") + F.col("m") - most)).select(
+            F.col("x").alias("a"), F.col("y").alias("b")).distinct()
     links = links.unionByName(_linked(rest, single, texts, o))
 
     groups = connected_components(links)
