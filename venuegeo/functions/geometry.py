@@ -52,18 +52,6 @@ def lat_from_mercator(y) -> Column:
     return F.degrees(F.lit(2.0) * F.atan(F.exp(_c(y) / F.lit(EARTH_RADIUS))) - F.lit(math.pi / 2))
 
 
-def point_to_mercator(pt) -> Column:
-    """Reproject a point struct from degrees to Mercator."""
-    p = _c(pt)
-    return F.when(p.isNull(), F.lit(None).cast(POINT_DDL)).otherwise(
-        F.struct(mercator_x(p["x"]).alias("x"), mercator_y(p["y"]).alias("y")))
-
-
-def multipoint_to_mercator(mp) -> Column:
-    return F.transform(_c(mp), lambda p: F.struct(mercator_x(p["x"]).alias("x"),
-                                                  mercator_y(p["y"]).alias("y")))
-
-
 def multipolygon_to_mercator(geom) -> Column:
     """Reproject every vertex, keeping parts, rings and vertex order."""
     return F.transform(_c(geom), lambda part: F.transform(part, lambda ring: F.transform(

@@ -60,14 +60,15 @@ def occupancy_estimate(sqft, official, usable: float = 0.5, per_person: int = 15
 
 def reconcile(sqft, official, occupancy, per_person: int = 15) -> tuple[Column, Column]:
     """Where an official load exists: ``reverse_calc = occupancy * 2 *
-    per_person`` and ``average_calc = (area + reverse_calc) div 2``."""
-    rev = F.when(_c(official).isNotNull(), _c(occupancy) * (2 * per_person)).cast("int")
-    avg = F.when(rev.isNotNull(), _div(_c(sqft) + rev, 2)).cast("int")
+    per_person`` and ``average_calc = (area + reverse_calc) div 2``.  Both are
+    NULL for a load too large to give a whole number of 32 bits."""
+    rev = F.when(_c(official).isNotNull(), _c(occupancy).cast("long") * (2 * per_person)).try_cast("int")
+    avg = F.when(rev.isNotNull(), _div(_c(sqft).cast("long") + rev, 2)).cast("int")
     return rev, avg
 
 
 def size_rows(df: DataFrame, area: str, floors: str, load_value: str, cap_key: str,
-              cap: int = 10000, exempt=("DC Star",)) -> DataFrame:
+              cap: int = 10000, exempt=("DC Star",), usable: float = 0.5, per_person: int = 15) -> DataFrame:
     """Apply area, floor, cap, occupancy and reconciliation rules in order.
 
     ``area`` is the planar area (or, if already whole square feet, pass a
@@ -76,6 +77,6 @@ def size_rows(df: DataFrame, area: str, floors: str, load_value: str, cap_key: s
     out = df.withColumn("sq_footage", s)
     out = out.withColumn("sq_footage", floor_adjust("sq_footage", floors))
     out = out.withColumn("sq_footage", cap_area("sq_footage", cap_key, cap, exempt))
-    out = out.withColumn("occupancy", occupancy_estimate("sq_footage", load_value))
-    rev, avg = reconcile("sq_footage", load_value, "occupancy")
+    out = out.withColumn("occupancy", occupancy_estimate("sq_footage", load_value, usable, per_person))
+    rev, avg = reconcile("sq_footage", load_value, "occupancy", per_person)
     return out.withColumn("reverse_calc", rev).withColumn("average_calc", avg)

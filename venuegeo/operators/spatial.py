@@ -174,7 +174,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
     ``k`` eligible candidates whose first sort key is below the smallest
     key any farther candidate could have (``r_i`` itself, with radii kept
     whole numbers).  Others move to the next round with ``r * growth``; the
-    last round's radius spans both tables, so every query ends with its
+    last round's radius is the diagonal of both tables' extent, so every query ends with its
     exact answer.  Rounds are checkpointed so a lost executor replays one
     round, not the chain.
     """
@@ -185,8 +185,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
                             right_xy=(cx, cy), distance_col="distance")
         return empty.withColumnRenamed("_rx", cx).withColumnRenamed("_ry", cy) \
             .withColumn(rank_col, F.lit(0))
-    span = max(max(qspan[1], cspan[1]) - min(qspan[0], cspan[0]),
-               max(qspan[3], cspan[3]) - min(qspan[2], cspan[2]))
+    span = math.hypot(max(qspan[1], cspan[1]) - min(qspan[0], cspan[0]),
+                      max(qspan[3], cspan[3]) - min(qspan[2], cspan[2]))
     span = float(math.ceil(span)) + 1.0
     remaining = queries
     radius = float(math.ceil(start_radius))

@@ -179,7 +179,7 @@ class CapacityBuild:
         p = self.params
         rows = self.best.withColumn("official_load", clean_int("occupancy_load", p.load_sentinels))
         return sizing.size_rows(rows, "premises_area", "floors_occupied", "official_load", "name",
-                                p.area_cap, p.cap_exempt_names)
+                                p.area_cap, p.cap_exempt_names, p.usable_share, p.sqft_per_person)
 
     # -------------------------------------------------------- gaps and output
     @cached_property
@@ -195,7 +195,7 @@ class CapacityBuild:
             "occupancy", "reverse_calc", "average_calc", F.lit(None).cast("long").alias("ogc_fid"))
         extra = self.unmatched.select("name", "x", "y", "ogc_fid")
         rows = matched.unionByName(extra, allowMissingColumns=True)
-        key = F.struct("x", "y", "site_x", "site_y", "building_id", "ogc_fid")
+        key = F.struct("x", "y", "site_x", "site_y", "building_id", "ogc_fid", "name")
         return cut_lineage(rows.withColumn("row_key", key))
 
     @cached_property
@@ -219,7 +219,8 @@ class CapacityBuild:
         out = g.join(fill, "name", "left").withColumn(
             "average_calc", F.when(F.col("average_calc").isNull(), F.col("_fill"))
             .otherwise(F.col("average_calc")).cast("int")).drop("_fill")
-        est = sizing.occupancy_estimate("average_calc", F.lit(None).cast("int"))
+        est = sizing.occupancy_estimate("average_calc", F.lit(None).cast("int"),
+                                        p.usable_share, p.sqft_per_person)
         return out.withColumn("occupancy", F.when(F.col("sq_footage").isNull(), est)
                               .otherwise(F.col("occupancy")).cast("int"))
 

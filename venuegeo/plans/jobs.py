@@ -18,7 +18,7 @@ from venuegeo.functions.text import clean_int, keyword_match
 from venuegeo.operators import geocode, linkage, nearest, sizing, tessellation
 from venuegeo.operators.spatial import point_in_polygon_join, polygon_distance_join
 from venuegeo.plans.capacity import CapacityBuild, canonical_buildings
-from venuegeo.session import scratch_path
+from venuegeo.session import input_folder, scratch_path
 from venuegeo.sources import readers, sinks
 
 # Location used by the single-point nearest-bar jobs (degrees).
@@ -218,8 +218,9 @@ def premises_capacity_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
                      clean_int("occupancy_load", p.load_sentinels).alias("official_load"))
     rows = rows.withColumn("sq_footage", sizing.cap_area("sq_footage", "trading_as", p.area_cap,
                                                          p.cap_exempt_names))
-    rows = rows.withColumn("occupancy", sizing.occupancy_estimate("sq_footage", "official_load"))
-    rev, avg = sizing.reconcile("sq_footage", "official_load", "occupancy")
+    rows = rows.withColumn("occupancy", sizing.occupancy_estimate(
+        "sq_footage", "official_load", p.usable_share, p.sqft_per_person))
+    rev, avg = sizing.reconcile("sq_footage", "official_load", "occupancy", p.sqft_per_person)
     return rows.select("cert_id", "building_id", "sq_footage", "occupancy",
                        rev.alias("reverse_calc"), avg.alias("average_calc"))
 
@@ -458,14 +459,16 @@ def reverse_geocode_with_misses(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _resume(spark: SparkSession, data_dir: str, out_dir: str | None):
+    """The cache outlives the run: it lies in ``out_dir`` or in a folder that belongs to the
+    input, so a later run finds the answers of this one."""
     root = _out(spark, out_dir, "geocode_resume")
-    cache_path = f"{root}/cache"
-    if not readers.table_exists(spark, root, "cache"):
+    cache_path = f"{out_dir.rstrip('/') if out_dir else input_folder(spark, 'geocode-cache', data_dir)}/cache.parquet"
+    if not readers.write_completed(spark, cache_path):
         seed = readers.read_table(spark, data_dir, "geocode_cache")
-        seed.write.mode("overwrite").parquet(f"{cache_path}.parquet")
+        seed.write.mode("overwrite").parquet(cache_path)
     coords = _coords(spark, data_dir, root)
     bounds = readers.read_table(spark, data_dir, "place_bounds")
-    cache = geocode.resume_geocoding(spark, coords, bounds, f"{cache_path}.parquet")
+    cache = geocode.resume_geocoding(spark, coords, bounds, cache_path)
     return root, coords, cache
 
 

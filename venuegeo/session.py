@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "venuegeo",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    Local sessions get 8 shuffle partitions; on a cluster its own setting holds
+    unless ``shuffle_partitions`` is given."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local["):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf["spark.ui.enabled"] = "false"
     conf["spark.driver.memory"] = "8g"
     conf["spark.ui.showConsoleProgress"] = "false"
@@ -61,6 +66,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def input_folder(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A folder under the shared checkpoint root that stays the same for one input,
+    for jobs that go on where an earlier run ended."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/{name}-{tag}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the reliable checkpoint folder.
 

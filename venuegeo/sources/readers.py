@@ -38,7 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table_exists(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether an optional table is present in the data folder."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return _path_exists(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end; a stopped write leaves no mark."""
+    return _path_exists(spark, f"{path}/_SUCCESS")
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Labels keep their outer spaces.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and return the stored table.
 
@@ -18,12 +22,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 def write_csv(df: DataFrame, path: str, columns=None) -> None:
     """Write a headed CSV folder with the given columns (default: all)."""
     cols = list(columns) if columns else df.columns
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headed CSV folder written by :func:`write_csv`."""
-    return spark.read.option("header", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 def json_records(df: DataFrame, labels: dict, out_col: str = "json", keep=()) -> DataFrame:

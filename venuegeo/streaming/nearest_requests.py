@@ -1,58 +1,59 @@
 """Answer nearest-bar requests continuously as they arrive.
 
-The request table is read as a file stream in arrival order.  Each
-micro-batch validates locations (invalid ones go to a quarantine folder),
-drops repeated deliveries of one request and answers the rest against the
-static bar layer with the exact k-nearest join.
-
-Exactly-once output: the stream's checkpoint records which input was
-consumed, deduplication state lives in the same checkpoint
-(``dropDuplicatesWithinWatermark`` on ``request_id``, with the watermark on
-arrival time, so a late *request* is still answered), and every
-micro-batch writes its answers to its own ``batch_id`` folder with
-overwrite, so a batch replayed after a failure replaces its earlier output
-instead of adding to it.
+The request table is read as a file stream.  Each micro-batch keeps the requests
+that no earlier batch has seen, stores them, validates their locations (invalid
+ones go to a quarantine folder) and answers the rest against the static bar layer
+with the exact k-nearest join.  So neither the order in which files arrive nor
+how late a request or a repeated delivery comes makes a difference.
+
+Exactly-once output: the stream's checkpoint records which input was consumed,
+and every micro-batch writes to its own ``batch_id`` folders with overwrite.  It
+compares its requests with those of earlier batch ids only, so a batch replayed
+after a failure gives the same output again.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegeo.operators import nearest
-from venuegeo.session import checkpoint_root
+from venuegeo.session import input_folder
 from venuegeo.sources import readers
 
 REQUEST_SCHEMA = "request_id bigint, location string, requested_at timestamp, received_at timestamp"
 
 
-def _answer_batch(venues: DataFrame, k: int, sink: str, quarantine: str):
+def _answer_batch(venues: DataFrame, k: int, state_dir: str):
+    received = f"{state_dir}/requests"
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        loaded = readers.request_locations(batch)
-        loaded.quarantine.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        requests = loaded.rows.dropDuplicates(["request_id"])
-        answers = nearest.nearest_batch(requests, venues, k)
-        answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates(["request_id"])
+        if batch_id > 0:
+            earlier = spark.read.schema("request_id bigint, batch_id bigint").parquet(received)
+            fresh = fresh.join(earlier.where(F.col("batch_id") < batch_id), "request_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
+        loaded = readers.request_locations(
+            spark.read.schema(REQUEST_SCHEMA).parquet(f"{received}/batch_id={batch_id}"))
+        loaded.quarantine.write.mode("overwrite").parquet(f"{state_dir}/quarantine/batch_id={batch_id}")
+        answers = nearest.nearest_batch(loaded.rows, venues, k)
+        answers.write.mode("overwrite").parquet(f"{state_dir}/answers/batch_id={batch_id}")
     return run
 
 
-def run_request_stream(spark: SparkSession, requests_dir: str, venues: DataFrame, state_dir: str,
-                       k: int = 5, duplicate_window: str = "1 day", available_now: bool = True,
-                       file_pattern: str = "*.parquet"):
-    """Start (or resume) the stream over the request files of ``requests_dir``
-    matching ``file_pattern``; returns the streaming query handle.
+def run_request_stream(spark: SparkSession, requests_path: str, venues: DataFrame, state_dir: str,
+                       k: int = 5, available_now: bool = True):
+    """Start (or resume) the stream over the Parquet table at ``requests_path``, a file or a
+    folder of part files; returns the streaming query handle.
 
-    ``state_dir`` holds the checkpoint, answers and quarantine; reusing it
+    ``state_dir`` holds the checkpoint, requests, answers and quarantine; reusing it
     resumes where a stopped run left off."""
-    stream = (spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1)
-              .option("pathGlobFilter", file_pattern).parquet(requests_dir))
-    deduped = stream.withWatermark("received_at", duplicate_window) \
-        .dropDuplicatesWithinWatermark(["request_id"])
-    writer = (deduped.writeStream
-              .option("checkpointLocation", f"{state_dir}/checkpoint")
-              .foreachBatch(_answer_batch(venues, k, f"{state_dir}/answers", f"{state_dir}/quarantine")))
+    # A stream takes a single file only by a glob; this one matches just the path itself.
+    source = f"{requests_path[:-1]}[{requests_path[-1]}]"
+    stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 64).parquet(source)
+    writer = (stream.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint")
+              .foreachBatch(_answer_batch(venues, k, state_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -71,9 +72,8 @@ def answer_request_stream(spark: SparkSession, data_dir: str, state_dir: str | N
     session's checkpoint folder, so calling again resumes the same stream
     and answers nothing twice."""
     if state_dir is None:
-        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-        state_dir = f"{checkpoint_root(spark)}/nearest-request-stream-{tag}"
+        state_dir = input_folder(spark, "nearest-request-stream", data_dir)
     venues = readers.venue_layer(readers.read_table(spark, data_dir, "bar_points"))
-    query = run_request_stream(spark, data_dir, venues, state_dir, k, file_pattern="query_points.parquet")
+    query = run_request_stream(spark, f"{data_dir}/query_points.parquet", venues, state_dir, k)
     query.awaitTermination()
     return read_answers(spark, state_dir).select("request_id", "rank", "ogc_fid", "name", "distance")
