@@ -175,10 +175,23 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
         "code", "first", F.expr("get(split(text, '\\n'), first.line)").alias("text"))
     shown = stored(shown, "line-texts")
     for side in ("a", "b"):
-        pairs = pairs.join(shown.select(F.col("code").alias(side), F.col("first").alias(f"first_{side}"),
-                                        F.col("text").alias(f"text_{side}")), side)
-    near = jaccard_at_least(pairs.select(F.greatest("first_a", "first_b").alias("later"), "text_a", "text_b"),
-                            o.width, o.percent).select("later.id", "later.line")
+        pairs = pairs.join(places.select(F.col("code").alias(side), F.col("first").alias(f"first_{side}")), side)
+    swapped = F.col("first_a") > F.col("first_b")
+    pairs = stored(pairs.select(F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("later"),
+                                F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("earlier")), "ordered-pairs")
+
+    def matching(some: DataFrame) -> DataFrame:
+        for side in ("later", "earlier"):
+            some = some.join(shown.select(F.col("code").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return jaccard_at_least(some.select("later", F.col("text_later").alias("text_a"), F.col("text_earlier").alias("text_b")),
+                                o.width, o.percent)
+
+    # One match is enough.  Of many variants of a line, the one that meets most others is tried first.
+    meetings = pairs.select(F.explode(F.array("later", "earlier")).alias("earlier")).groupBy("earlier").count()
+    central = pairs.join(meetings, "earlier").groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
+    near = stored(matching(central), "matched-lines")
+    near = near.unionByName(matching(pairs.join(near, "later", "left_anti")))
+    near = places.join(near.withColumnRenamed("later", "code").distinct(), "code").select("first.id", "first.line")
     return later.unionByName(near).distinct()
 
 
