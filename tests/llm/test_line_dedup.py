@@ -35,6 +35,15 @@ def test_lines_equal_comparison_of_all_pairs(spark):
     assert texts_of(drop_repeated_lines(documents(spark, texts))) == expected_texts(texts)
 
 
+def test_many_variants_of_one_line(spark):
+    rng = seeded(2)
+    line = sentence(rng, 60)
+    texts = [edited(rng, line, rng.randrange(5)) for _ in range(150)]
+    expected = expected_texts(texts)
+    assert 5 < sum(gone for gone, _ in expected.values()) < 150
+    assert texts_of(drop_repeated_lines(documents(spark, texts))) == expected
+
+
 def test_most_widespread_line_stays_once(spark):
     texts = [f"Subscribe to our made-up letter today\n{' '.join(f'u{i}x{k}' for k in range(12))}" for i in range(300)]
     found = texts_of(drop_repeated_lines(documents(spark, texts)))

@@ -5,6 +5,10 @@ line) have a Jaccard similarity of 75 per cent or more.  An exact set-similarity
 the matches: the shingles of each line are ordered by rarity, and two similar sets
 must meet within the rarest ones (prefix filter), at positions that leave room for the
 overlap needed (positional filter), and with similar sizes (length filter).  The full sets then decide.
+
+One earlier match is enough to remove a line, so no list of lines is expanded into all of its
+pairs: each line first tries one or two likely earlier lines, and only lines that these do not settle are
+compared with all earlier ones that pass the filters.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuegeo.llm.near_duplicates import jaccard_at_least
@@ -110,37 +114,12 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, o: LineDedupOptions)
             ["id", "line", "code", "n", "prefix"])
 
 
-def _meeting(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that share a shingle of their prefixes and pass the length and positional
-    filters.  All rows of a shingle come together, sorted by shingle, size and line."""
-    last: dict[str, np.ndarray] | None = None
-
-    def pairs(v: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        starts = np.arange(len(v["shingle"]))
-        for gap in range(1, len(starts)):
-            starts = starts[starts + gap < len(v["shingle"])]
-            a, b = starts, starts + gap
-            near = (v["shingle"][a] == v["shingle"][b]) & (100 * v["n"][a] >= percent * v["n"][b])
-            starts, a, b = a[near], a[near], b[near]
-            if not len(a):
-                break
-            n, m = v["n"][a], v["n"][b]
-            room = np.minimum(n - v["at"][a], m - v["at"][b])
-            fits = (100 + percent) * room >= percent * (n + m)
-            fits &= v["code"][a] != v["code"][b]
-            yield pa.record_batch([pa.array(np.minimum(v["code"][a], v["code"][b])[fits]),
-                                   pa.array(np.maximum(v["code"][a], v["code"][b])[fits])], ["a", "b"])
-
-    for batch in batches:
-        now = {c: batch.column(c).to_numpy() for c in ("shingle", "n", "code", "at")}
-        if last is not None:
-            now = {c: np.concatenate([last[c], now[c]]) for c in now}
-        # The last shingle may go on in the next batch.
-        cut = int(np.searchsorted(now["shingle"], now["shingle"][-1])) if len(now["shingle"]) else 0
-        last = {c: x[cut:] for c, x in now.items()}
-        yield from pairs({c: x[:cut] for c, x in now.items()})
-    if last is not None:
-        yield from pairs(last)
+def _may_match(percent: int) -> Column:
+    """Length and positional filters on two lines that share a shingle of their prefixes: what
+    follows it in both leaves room for the overlap that a match needs."""
+    n, m = F.col("n"), F.col("m")
+    room = F.least(n - F.col("at"), m - F.col("its_at"))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
 
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -161,37 +140,47 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     lines = stored(rows.mapInArrow(partial(_prefixes, frequency=frequency, o=o),
                                    f"id {id_type}, line int, code long, n int, prefix array<long>"), "lines")
 
-    entries = lines.where("n > 0").select(F.posexplode("prefix").alias("at", "shingle"), "n", "code")
-    entries = entries.repartition("shingle").sortWithinPartitions("shingle", "n", "code")
-    pairs = stored(entries.mapInArrow(partial(_meeting, percent=o.percent), "a long, b long").distinct(), "line-pairs")
-
-    first = lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"))
+    # One row for each different line: its first place, and a row that shows its prefix.
+    place = F.struct("id", "line")
+    first = stored(lines.groupBy("code").agg(F.min(place).alias("first"), F.min(F.when(F.col("n") > 0, place)).alias("shown")),
+                   "different-lines")
     later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
-    named = pairs.select(F.col("a").alias("code")).unionByName(pairs.select(F.col("b").alias("code"))).distinct()
-    places = stored(first.join(named, "code"), "paired-lines")
-    holders = stored(places.select("first.id").distinct(), "paired-documents")
-    held = join_ids(rows, holders, "id", "left_semi").dropDuplicates(["id"])
-    shown = places.select("code", "first", F.col("first.id").alias("id")).join(held, "id").select(
-        "code", "first", F.expr("get(split(text, '\\n'), first.line)").alias("text"))
-    shown = stored(shown, "line-texts")
-    for side in ("a", "b"):
-        pairs = pairs.join(places.select(F.col("code").alias(side), F.col("first").alias(f"first_{side}")), side)
-    swapped = F.col("first_a") > F.col("first_b")
-    pairs = stored(pairs.select(F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("later"),
-                                F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("earlier")), "ordered-pairs")
-
-    def matching(some: DataFrame) -> DataFrame:
-        for side in ("later", "earlier"):
-            some = some.join(shown.select(F.col("code").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return jaccard_at_least(some.select("later", F.col("text_later").alias("text_a"), F.col("text_earlier").alias("text_b")),
-                                o.width, o.percent)
-
-    # One match is enough.  Of many variants of a line, the one that meets most others is tried first.
-    meetings = pairs.select(F.explode(F.array("later", "earlier")).alias("earlier")).groupBy("earlier").count()
-    central = pairs.join(meetings, "earlier").groupBy("later").agg(F.max_by("earlier", "count").alias("earlier"))
-    near = stored(matching(central), "matched-lines")
-    near = near.unionByName(matching(pairs.join(near, "later", "left_anti")))
-    near = places.join(near.withColumnRenamed("later", "code").distinct(), "code").select("first.id", "first.line")
+    entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").select(
+        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
+
+    # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
+    row = Window.partitionBy("shingle").orderBy("first", "code")
+    leader = F.min(F.struct("at", "n", "code")).over(row.rowsBetween(Window.unboundedPreceding, -1))
+    lists = stored(entries.withColumn("leader", leader).withColumn("next", F.lead("code").over(row))
+                   .where("leader is not null or next is not null").drop("next"), "line-lists")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        """The later lines of those ``pairs(later, earlier)`` that match by their full sets."""
+        pairs = stored(pairs, "line-pairs")
+        named = pairs.select(F.explode(F.array("later", "earlier")).alias("code")).distinct()
+        places = stored(first.join(named, "code").select("code", "first"), "paired-lines")
+        holders = stored(places.select("first.id").distinct(), "paired-documents")
+        held = join_ids(rows, holders, "id", "left_semi").dropDuplicates(["id"])
+        shown = stored(places.select("code", "first.*").join(held, "id").select(
+            "code", F.expr("get(split(text, '\\n'), line)").alias("text")), "line-texts")
+        for side, name in (("later", "text_a"), ("earlier", "text_b")):
+            pairs = pairs.join(shown.select(F.col("code").alias(side), F.col("text").alias(name)), side)
+        return stored(jaccard_at_least(pairs.select("later", "text_a", "text_b"), o.width, o.percent).distinct(),
+                      "matched-lines")
+
+    # One match is enough: each line first tries the leader that it meets in most lists.
+    led = lists.select("code", "n", "at", F.col("leader.n").alias("m"), F.col("leader.at").alias("its_at"),
+                       F.col("leader.code").alias("earlier")).where(_may_match(o.percent))
+    near = matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")))
+    # Others try the earlier line that they share most with, and at last all that they meet.
+    left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti").select(
+        "shingle", F.col("code").alias("later"), "n", "at", F.col("first").alias("own_first"))
+    met = lists.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first")
+    rest = left.join(met, "shingle").where("struct(first, earlier) < struct(own_first, later)").where(_may_match(o.percent))
+    rest = stored(rest.groupBy("later", "earlier").agg(F.count("*").alias("shared")), "meeting-lines")
+    likely = matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")))
+    near = near.unionByName(likely).unionByName(matching(rest.join(likely, "later", "left_anti").drop("shared")))
+    near = first.join(near.withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
     return later.unionByName(near).distinct()
 
 
