@@ -155,15 +155,17 @@ def extent_cells(sites: DataFrame, start_radius: float | None = None) -> DataFra
     every side by the larger of its width and height.
 
     The first search radius is a few mean site spacings, so most cells
-    settle in the first round."""
+    settle in the first round.  The spacing is taken over the blocks that hold
+    sites, so empty land and a site far away do not widen it."""
+    block = 512.0
     bb = sites.agg(F.min("site_x").alias("minx"), F.max("site_x").alias("maxx"),
                    F.min("site_y").alias("miny"), F.max("site_y").alias("maxy"),
-                   F.count(F.lit(1)).alias("n"))
+                   F.count(F.lit(1)).alias("n"),
+                   F.countDistinct(F.floor(F.col("site_x") / block), F.floor(F.col("site_y") / block)).alias("blocks"))
     if start_radius is None:
         r = bb.first()
         if r["n"]:
-            spacing = math.sqrt(max((r["maxx"] - r["minx"]) * (r["maxy"] - r["miny"]), 1.0) / r["n"])
-            start_radius = float(math.ceil(6.0 * spacing))
+            start_radius = float(math.ceil(5.0 * block * math.sqrt(r["blocks"] / r["n"])))
         else:
             start_radius = 64.0
     pad = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
