@@ -35,7 +35,11 @@ GAZETTEER_LEVELS = ("place", "region", "country")
 
 @dataclass(frozen=True)
 class CapacityParams:
-    """Thresholds of the venue capacity build."""
+    """Thresholds of the venue capacity build.
+
+    ``fill_from_known`` fills a missing area with the mean of the nearest bars that have one, instead
+    of dividing by ``neighbours`` even when some lack it.  ``carry_licence`` keeps the licence flag
+    of bars without premises."""
 
     licence_radius: float = 50.0
     licence_max_cost: int = 4
@@ -46,6 +50,8 @@ class CapacityParams:
     usable_share: float = 0.5
     sqft_per_person: int = 15
     neighbours: int = 5
+    fill_from_known: bool = False
+    carry_licence: bool = False
     include_terms: tuple = field(default=USE_INCLUDE_TERMS)
     exclude_terms: tuple = field(default=USE_EXCLUDE_TERMS)
     load_sentinels: tuple = field(default=LOAD_SENTINELS)

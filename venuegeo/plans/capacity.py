@@ -193,7 +193,8 @@ class CapacityBuild:
         matched = self.sized.select(
             "name", "x", "y", "liquor_license", "site_x", "site_y", "building_id", "sq_footage",
             "occupancy", "reverse_calc", "average_calc", F.lit(None).cast("long").alias("ogc_fid"))
-        extra = self.unmatched.select("name", "x", "y", "ogc_fid")
+        carried = ["liquor_license"] if self.params.carry_licence else []
+        extra = self.unmatched.select("name", "x", "y", "ogc_fid", *carried)
         rows = matched.unionByName(extra, allowMissingColumns=True)
         key = F.struct("x", "y", "site_x", "site_y", "building_id", "ogc_fid", "name")
         return cut_lineage(rows.withColumn("row_key", key))
@@ -202,7 +203,8 @@ class CapacityBuild:
     def imputed(self) -> DataFrame:
         """Missing ``average_calc`` filled with the sum of the five nearest
         differently named rows' values divided by five, summed over rows of
-        one name; occupancy then follows for rows with no measured area."""
+        one name; occupancy then follows for rows with no measured area.  With
+        ``fill_from_known``, each row takes the mean of the nearest known values."""
         p = self.params
         g = self.grouped
         targets = g.where(F.col("average_calc").isNull() & F.col("name").isNotNull()) \
@@ -211,12 +213,17 @@ class CapacityBuild:
         cands = g.where(F.col("name").isNotNull()).select(
             F.col("row_key").alias("cid"), F.col("name").alias("cname"), F.col("x").alias("cx"),
             F.col("y").alias("cy"), F.col("average_calc").alias("cval"))
+        if p.fill_from_known:
+            cands = cands.where("cval is not null")
         nn = knn_join(targets, cands, p.neighbours,
                       order=[F.col("distance"), F.col("cname"), F.col("cid")],
                       eligible=F.col("cname") != F.col("qname"))
-        fill = nn.groupBy(F.col("qname").alias("name")).agg(F.sum("cval").alias("_s")) \
-            .select("name", sizing._div(F.col("_s"), p.neighbours).alias("_fill"))
-        out = g.join(fill, "name", "left").withColumn(
+        if p.fill_from_known:
+            fill = nn.groupBy(F.col("qid").alias("row_key")).agg(F.avg("cval").alias("_fill"))
+        else:
+            fill = nn.groupBy(F.col("qname").alias("name")).agg(F.sum("cval").alias("_s")) \
+                .select("name", sizing._div(F.col("_s"), p.neighbours).alias("_fill"))
+        out = g.join(fill, "row_key" if p.fill_from_known else "name", "left").withColumn(
             "average_calc", F.when(F.col("average_calc").isNull(), F.col("_fill"))
             .otherwise(F.col("average_calc")).cast("int")).drop("_fill")
         est = sizing.occupancy_estimate("average_calc", F.lit(None).cast("int"),
