@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 from text_samples import documents, edited, odd_texts, seeded, sentence, shingles, words
 
 from venuegeo.llm.line_dedup import drop_repeated_lines
@@ -51,6 +52,16 @@ def test_most_widespread_line_stays_once(spark):
     assert all(found[i] == (1, texts[i].split("\n")[1]) for i in range(1, 300))
 
 
+def test_row_repeated_in_two_partitions_keeps_its_lines(spark):
+    rng = seeded(3)
+    text = "\n".join(sentence(rng, 12) for _ in range(5))
+    row = documents(spark, [text])
+    twice = row.unionByName(row.coalesce(1))
+    assert twice.select(F.spark_partition_id()).distinct().count() == 2
+    found = drop_repeated_lines(twice).collect()
+    assert [(r.doc_id, r.n_removed_lines, r.text) for r in found] == [(0, 0, text)] * 2
+
+
 def test_other_columns_stay_whatever_their_names(spark):
     df = spark.createDataFrame([(1, "same line", "a", 1, 5), (2, "same line", "b", 2, 6), (None, "same line", "c", 3, 7)],
                                "doc_id long, text string, _id string, _gone int, line int")

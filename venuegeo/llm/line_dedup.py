@@ -145,7 +145,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     first = stored(lines.groupBy("code").agg(F.min(place).alias("first"), F.min(F.when(F.col("n") > 0, place)).alias("shown")),
                    "different-lines")
     later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
-    entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").select(
+    # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
+    entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
         F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
