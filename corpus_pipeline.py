@@ -17,7 +17,7 @@ from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
 from venuegeo.llm.quality_model import score_quality
 from venuegeo.llm.repeated_passages import drop_repeated_passages
-from venuegeo.llm.storage import join_ids, shared_folder, stored
+from venuegeo.llm.storage import join_ids, numbered, shared_folder, stored
 
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -26,6 +26,11 @@ def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
         docs.columns)
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row`` that grows with doc_id; the length only spreads rows without one."""
+    return numbered(docs, "numbered-documents", F.asc_nulls_last("doc_id"), F.asc("n_chars"))
+
+
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return _without(docs, score_quality(docs).where("not kept"))
@@ -39,8 +44,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near-duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    """Keep the document with the least doc_id of each group of near-duplicates, and one row of it
+    if it is stored more than once."""
+    rows = _in_order(docs)
+    gone = stored(near_duplicate_groups(rows, "_row").where("_row <> component_id").select("_row"), "dropped-documents")
+    return join_ids(rows, gone, "_row", "left_anti").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

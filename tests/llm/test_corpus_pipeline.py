@@ -37,3 +37,21 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert passage in kept[2][83].text and passage not in kept[3][83].text and passage not in kept[3][84].text
     assert all(kept[3][i].text == clean[i] for i in range(1, 80))
     assert docs.selectExpr("max(offset + length)").first()[0] <= 1024
+
+
+def before_packing(spark, docs, folder):
+    """Rows that reach the last stage."""
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs.collect()
+
+
+def test_clean_row_stored_twice_stays_once(spark, tmp_path):
+    rng = random.Random(2)
+    clean = [prose(rng, 120) for _ in range(40)]
+    docs = documents(spark, clean)
+    docs = docs.unionByName(docs.where("doc_id = 7").coalesce(1))
+    one_each = sorted(enumerate(clean))
+    assert sorted((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()) == one_each
+    assert sorted((r.doc_id, r.text) for r in before_packing(spark, docs, tmp_path)) == one_each

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.functions import broadcast, monotonically_increasing_id
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,6 +28,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """``df``, stored with a unique number for each row as ``_row``.
+
+    Numbers follow the ``order``, if there is one.  They are stored because Spark would deal out others each
+    time that it reads the rows anew."""
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(df.withColumn("_row", monotonically_increasing_id()), name)
+
+
 def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Join ``df`` with a stored table of few columns on ``key``.
 
