@@ -63,3 +63,13 @@ def test_odd_rows(spark):
     found = {(r.doc_id, r.carried["id"]): r.n_removed for r in drop_repeated_passages(df, carry=["id"]).collect()}
     assert found == {(None, "a"): 0, (1, "b"): len(long), (1, "c"): len(long)}
     assert drop_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_two_texts_with_one_key(spark):
+    rng = seeded(4)
+    passage = sentence(rng, 200)
+    texts = [sentence(rng, 150) + passage, sentence(rng, 400), passage + sentence(rng, 20), "short"]
+    df = spark.createDataFrame([(1, texts[0], 0), (1, texts[1], 1), (2, texts[2], 2), (1, texts[3], 3)],
+                               "doc_id long, text string, place int")
+    left = drop_repeated_passages(df, carry=["place"]).select("carried.place", "n_bytes", "n_removed", "n_spans", "kept")
+    assert rest_of(left) == expected_rest(texts, 400)

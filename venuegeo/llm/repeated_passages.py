@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuegeo.llm.storage import join_ids, stored
+from venuegeo.llm.storage import join_ids, numbered, stored
 from venuegeo.llm.text_arrays import PrefixHashes, mix, slices, text_buffers
 
 
@@ -232,7 +232,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                    options: PassageOptions = PassageOptions()) -> DataFrame:
     """``id`` and ``spans``: an array of (start, end) in bytes of what occurs elsewhere too.
 
-    Spans may overlap.  Documents without any are left out, and so are rows without a key."""
+    Keys must be unique.  Spans may overlap.  Documents without any are left out, and so are rows without a key."""
     o = options
     rows = documents.selectExpr(f"`{key}` as id", f"`{text}` as text").where("id is not null")
     id_type = rows.schema["id"].dataType.simpleString()
@@ -267,10 +267,11 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     the same text or another; all copies go.  Strings are judged on the input and never reach over the end of a
     text.  Null texts count as empty; shorter texts, and rows without a key, lose nothing; rows with
     equal keys each count as a copy of the other."""
-    spans = repeated_spans(documents, key, text, options).withColumnRenamed("id", "_id")
     carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
-    rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"), *carried)
-    joined = rows.join(spans, F.col("id") == F.col("_id"), "left").drop("_id")
+    # Keys may repeat with other texts, so spans belong to rows.
+    rows = numbered(documents.select(F.col(key).alias("id"), F.col(text).alias("text"), *carried), "numbered-texts")
+    spans = repeated_spans(rows.where("id is not null"), "_row", "text", options).withColumnRenamed("id", "_id")
+    joined = rows.join(spans, F.col("_row") == F.col("_id"), "left").drop("_id")
     schema = ", ".join(f"{c} {t}" for c, t in rows.drop("text").dtypes)
     return joined.mapInArrow(_cut, schema + ", n_bytes long, n_removed long, n_spans long, kept binary"
-                             ).withColumnRenamed("id", key)
+                             ).drop("_row").withColumnRenamed("id", key)
