@@ -1,7 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage reads what the one before it has written and works on all of it.  All but the
-last return documents with the columns they came with.
+last return documents with the columns they came with.  Decisions belong to rows, so those without a
+doc_id are judged like all others.
 """
 
 from __future__ import annotations
@@ -20,12 +21,6 @@ from venuegeo.llm.repeated_passages import drop_repeated_passages
 from venuegeo.llm.storage import join_ids, numbered, shared_folder, stored
 
 
-def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` less those whose doc_id is in ``gone``."""
-    return join_ids(docs, stored(gone.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti").select(
-        docs.columns)
-
-
 def _in_order(docs: DataFrame) -> DataFrame:
     """``docs`` with a unique ``_row`` that grows with doc_id; the length only spreads rows without one."""
     return numbered(docs, "numbered-documents", F.asc_nulls_last("doc_id"), F.asc("n_chars"))
@@ -33,12 +28,12 @@ def _in_order(docs: DataFrame) -> DataFrame:
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return _without(docs, score_quality(docs).where("not kept"))
+    return score_quality(docs, carry=docs.columns).where("kept").select("carried.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that match an earlier one; documents of which no line is left go."""
-    cut = drop_repeated_lines(docs).where("n_removed_lines = 0 or text rlike '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
+    cut = drop_repeated_lines(_in_order(docs), "_row").where("n_removed_lines = 0 or text rlike '[^ \\\\t\\\\n\\\\x0B\\\\f\\\\r]'")
     return cut.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text").cast("long"))
                           .otherwise(F.col("n_chars"))).select(docs.columns)
 
@@ -56,7 +51,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     broken; documents of which nothing is left go.
     A null text comes out empty."""
     others = [c for c in docs.columns if c != "text"]
-    cut = drop_repeated_passages(docs, carry=others).where("n_removed = 0 or n_removed < n_bytes")
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    cut = drop_repeated_passages(rows, "_row", carry=others).where("n_removed = 0 or n_removed < n_bytes")
     left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     changed = F.col("n_removed") > 0
     new = {"text": F.when(changed, left).otherwise(F.col("kept").cast("string")),

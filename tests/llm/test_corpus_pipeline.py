@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from text_samples import DOCUMENT_SCHEMA, documents
 
 
@@ -55,3 +56,20 @@ def test_clean_row_stored_twice_stays_once(spark, tmp_path):
     one_each = sorted(enumerate(clean))
     assert sorted((r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()) == one_each
     assert sorted((r.doc_id, r.text) for r in before_packing(spark, docs, tmp_path)) == one_each
+
+
+def test_rows_without_a_key_are_judged_too(spark, tmp_path):
+    rng = random.Random(3)
+    clean = [prose(rng, 120) for _ in range(80)]
+    passage, line = prose(rng, 90), "menu home about"
+    around = [prose(rng, 60) for _ in range(4)]
+    junk = " ".join("$$|## 99&& XX%%" for _ in range(80))
+    keyless = [junk, clean[0], clean[1].replace(".", " x.", 1), f"{line}\n{around[0]}",
+               f"{around[1]} {passage} {around[2]}", f"{around[3]} {passage}"]
+    docs = documents(spark, [*clean, f"{line}\n{prose(rng, 90)}"]).unionByName(
+        documents(spark, keyless).withColumn("doc_id", F.lit(None).cast("long")))
+    found = before_packing(spark, docs, tmp_path)
+    assert sorted(r.doc_id for r in found if r.doc_id is not None) == list(range(81))
+    left = [r.text for r in found if r.doc_id is None]
+    assert len(left) == 3 and around[0] in left
+    assert not any(passage in text or "$$" in text for text in left)

@@ -175,8 +175,9 @@ def _scores(batches: Iterator[pa.RecordBatch], weights, chances, o: ClassifierOp
 
 
 def score_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                  options: ClassifierOptions = ClassifierOptions()) -> DataFrame:
+                  options: ClassifierOptions = ClassifierOptions(), carry: list[str] | None = None) -> DataFrame:
     """``key``, ``n_words``, ``weak_label``, ``score`` and ``kept`` for every row.
+    Columns to ``carry`` along come as one more, the struct ``carried``.
 
     ``weak_label`` is what the heuristics alone say, ``score`` what the linear model says; both
     are chances of being good.  Null and empty texts, and those of fewer than ``min_words`` words,
@@ -201,7 +202,9 @@ def score_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
                          labels, o.buckets)
 
     shared = documents.sparkSession.sparkContext.broadcast(weights)
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, n_words long, weak_label double, score double"
+    carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
+    rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), *carried)
+    schema = ", ".join(f"{c} {t}" for c, t in rows.drop("text").dtypes) + ", n_words long, weak_label double, score double"
     scored = rows.mapInArrow(partial(_scores, weights=shared, chances=chances, o=o), schema)
-    return scored.select(F.col("key").alias(key), "n_words", "weak_label", "score",
+    return scored.select(F.col("key").alias(key), *(["carried"] if carry else []), "n_words", "weak_label", "score",
                          ((F.col("score") >= o.least_score) | (F.col("n_words") < o.min_words)).alias("kept"))
