@@ -55,6 +55,16 @@ def test_many_different_texts_around_one_passage(spark):
     assert rest_of(drop_repeated_passages(documents(spark, texts), options=options)) == expected_rest(texts, 100)
 
 
+def test_more_texts_around_one_passage_than_one_task_sorts(spark):
+    rng = seeded(5)
+    passage = sentence(rng, 30)
+    texts = [sentence(rng, 12, 10**6) + passage + sentence(rng, 12, 10**6) for _ in range(300)]
+    texts += [passage[20:140] + "end", passage[5:130], passage, passage, sentence(rng, 40)]
+    for sortable in (0, 64):
+        options = PassageOptions(length=100, anchor=32, crowd=16, part=8, sortable=sortable)
+        assert rest_of(drop_repeated_passages(documents(spark, texts), options=options)) == expected_rest(texts, 100)
+
+
 def test_odd_rows(spark):
     texts = [t for t in odd_texts() if len(t or "") < 20_000]
     assert rest_of(drop_repeated_passages(documents(spark, texts))) == expected_rest(texts, 400)

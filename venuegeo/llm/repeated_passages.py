@@ -5,7 +5,8 @@ neighbours.  To sort only suffixes that can have a twin, texts are first cut int
 starting positions: every window of ``length`` bytes contains one least ``anchor``-byte string
 by hash, equal windows contain the same one, and neighbouring windows mostly share it.  A
 run whose whole content occurs twice needs no sorting.  Runs that only share the anchor are
-gathered by it, and their suffixes are sorted.
+gathered by it, and their suffixes are sorted.  Where too many runs share an anchor for one task to
+sort, each of their strings is counted by its digest.
 
 The sort compares two suffixes by prefix polynomial hashes: a binary search finds how far
 they agree, and the next byte decides.  Neighbours that agree over the whole length
@@ -30,12 +31,14 @@ from venuegeo.llm.text_arrays import PrefixHashes, mix, slices, text_buffers
 @dataclass(frozen=True)
 class PassageOptions:
     """Strings of ``length`` bytes are judged.  An ``anchor`` shared by more than ``crowd`` different runs
-    is split by position, ``part`` starting positions at a time, so that many tasks share it."""
+    is split by position, ``part`` starting positions at a time, so that many tasks share it.  If more than
+    ``sortable`` runs share it, their strings are counted by digest, so that no task holds them all."""
 
     length: int = 400
     anchor: int = 128
     crowd: int = 256
     part: int = 32
+    sortable: int = 1 << 14
 
 
 def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -204,6 +207,19 @@ def _twins(batches: Iterator[pa.RecordBatch], o: PassageOptions) -> Iterator[pa.
         yield found(held)
 
 
+def _counted_twins(contexts: DataFrame, length: int) -> DataFrame:
+    """Like :func:`_twins`, by the first 128 bits of each string's SHA-256."""
+    contexts = stored(contexts, "crowded-contexts")
+    digests = F.expr(f"transform(sequence(0, length(bytes) - {length}), i ->"
+                     f" unhex(left(sha2(substring(bytes, i + 1, {length}), 256), 32)))")
+    strings = contexts.select("id", "start", "single", F.posexplode(digests).alias("step", "digest"))
+    again = stored(strings.groupBy("digest").agg(F.count("*").alias("c")).where("c > 1").select("digest"), "repeated-strings")
+    # All strings of a run contain its anchor, so they overlap, and the first and last cover what the others do.
+    return join_ids(strings.where("single"), again, "digest", "left_semi").groupBy("id", "start").agg(
+        F.min("step").alias("low"), F.max("step").alias("high")).select(
+            "id", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length).alias("end"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         others = [c for c in batch.schema.names if c not in ("text", "spans")]
@@ -246,15 +262,21 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
     whole = runs.join(classes.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "id", "start", (F.col("start") + F.col("count") + (o.length - 1)).alias("end"))
 
-    rivals = classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1")
-    tested = classes.join(rivals, "anchor").select("first.*", "anchor", (F.col("copies") == 1).alias("single"),
-                                                   (F.col("classes") > o.crowd).alias("crowded"))
-    tested = stored(tested.groupBy("id").agg(F.collect_list(F.struct(
-        "start", "count", "lead", "anchor", "single", "crowded")).alias("runs")), "tested-runs")
-    contexts = join_ids(rows, tested, "id", "inner", 200_000).mapInArrow(
-        partial(_contexts, o=o), f"id {id_type}, anchor long, part int, start long, lead int, single boolean, bytes binary")
-    twins = contexts.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        partial(_twins, o=o), f"id {id_type}, start long, end long")
+    rivals = stored(classes.groupBy("anchor").agg(F.count("*").alias("classes")).where("classes > 1"), "shared-anchors")
+
+    def contexts(rivals: DataFrame) -> DataFrame:
+        tested = classes.join(rivals, "anchor").select("first.*", "anchor", (F.col("copies") == 1).alias("single"),
+                                                       (F.col("classes") > o.crowd).alias("crowded"))
+        tested = stored(tested.groupBy("id").agg(F.collect_list(F.struct(
+            "start", "count", "lead", "anchor", "single", "crowded")).alias("runs")), "tested-runs")
+        return join_ids(rows, tested, "id", "inner", 200_000).mapInArrow(
+            partial(_contexts, o=o), f"id {id_type}, anchor long, part int, start long, lead int, single boolean, bytes binary")
+
+    twins = contexts(rivals.where(F.col("classes") <= o.sortable)).repartition("anchor", "part").sortWithinPartitions(
+        "anchor", "part").mapInArrow(partial(_twins, o=o), f"id {id_type}, start long, end long")
+    unsortable = rivals.where(F.col("classes") > o.sortable)
+    if not unsortable.isEmpty():
+        twins = twins.unionByName(_counted_twins(contexts(unsortable), o.length))
     return stored(whole.unionByName(twins).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
 
