@@ -37,7 +37,18 @@ def test_block_reaches_aliases_and_an_explicit_allow_wins(spark):
         (7, "http://copy.io/b", canonical("http://fine.org/fr/b")), (8, "http://alone.io/", None),
         (9, "http://to-unseen.io/", canonical("http://unseen.net/"))])
     assert {k: v[3] for k, v in found.items()} == {
-        1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "allow", 9: "allow"}
+        1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow", 8: "allow", 9: "block"}
+
+
+def test_every_target_counts_and_relative_ones_are_completed(spark):
+    found = verdicts(spark, [
+        (1, "http://own.io/a", canonical("http://own.io/a") + refresh("http://bad.net/a")),
+        (2, "https://two.io/a", canonical("//bad.net/b")), (3, "http://three.io/x/y?q=1", refresh("../gone")),
+        (4, "http://three.io/gone", refresh("http://bad.net/c")), (5, "http://five.io/x/y", canonical("z")),
+        (6, "http://five.io/x/z", canonical("/w?u=http://fine.io/")), (7, "http://five.io/w?u=http://fine.io/", refresh("http://bad.net/")),
+        (8, "http://eight.io/", canonical("#top") + canonical("?p=2") + canonical("mailto:a@bad.net")),
+        (9, "http://example.com/fr/a", canonical("../de/./a")), (10, None, canonical("/a"))])
+    assert {k for k, v in found.items() if v[3] == "block"} == {1, 2, 3, 4, 5, 6, 7, 9} and len(found) == 10
 
 
 def test_random_alias_graph(spark):

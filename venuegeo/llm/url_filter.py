@@ -1,8 +1,8 @@
 """URL filter: rules on hosts and paths, carried over to redirect-equivalent pages.
 
 Pages are the same resource if their addresses share one plain form, or if one
-names the other by a canonical link or a redirecting ``refresh`` tag.  Connected
-components over those links carry a block to every alias.  Everything is
+names the other by a canonical link or a redirecting ``refresh`` tag.  The rules hold for
+named addresses too, crawled or not.  Connected components over those links carry a block to every alias.  Everything is
 DataFrame work; no Python runs on the executors.
 """
 
@@ -64,10 +64,30 @@ def fitting_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _tag_target(html: Column, tag: str, mark: str, value: str) -> Column:
-    """``value`` of the first ``tag`` that carries ``mark``; both orders are read."""
-    found = F.regexp_extract(F.coalesce(html, F.lit("")), rf"(?is)<{tag}\b(?=[^>]*{mark})[^>]*?{value}", 1)
-    return F.when(found != "", F.replace(found, F.lit("&amp;"), F.lit("&")))
+def _tag_targets(html: Column, tag: str, mark: str, value: str) -> Column:
+    """``value`` of every ``tag`` that carries ``mark``; both orders are read."""
+    pattern = rf"(?is)<{tag}\b(?=[^>]*{mark})[^>]*?{value}"
+    found = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(pattern), F.lit(1))
+    return F.transform(found, lambda x: F.replace(x, F.lit("&amp;"), F.lit("&")))
+
+
+def full_address(target: Column, url: Column) -> Column:
+    """``target`` as the page at ``url`` means it: relative addresses are completed, dot segments resolved."""
+    origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    path = F.when(url_path(url) == "", "/").otherwise(url_path(url))
+    whole = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), target)
+             .when(origin == "", F.lit(None))
+             .when(target.startswith("//"), F.concat(F.regexp_extract(origin, r"(?s)^(.*?:)//", 1), target))
+             .when(target.startswith("/"), F.concat(origin, target))
+             .when(target.startswith("#"), url)
+             .when(target.startswith("?"), F.concat(origin, path, target))
+             .otherwise(F.concat(origin, F.regexp_extract(path, r"(?s)^(.*/)", 1), target)))
+    parts = F.split(F.regexp_replace(url_path(whole), r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, x: F.when(
+        x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))).when(x == ".", done).otherwise(
+            F.concat(done, F.array(x))))
+    return F.concat(F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(kept, "/"),
+                    F.regexp_extract(whole, r"(?s)^[^?#]*(\?[^#]*)", 1))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id", url: str = "url",
@@ -79,20 +99,25 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], key: str = "page_id", url
     else blocked if one is blocked, else allowed.  Pages without a usable address
     have no aliases and are allowed; repeated rows are each judged.
     """
-    # In document order, so that a page without html is served as well.
-    target = F.coalesce(
-        _tag_target(F.col(html), "link", r"""\brel\s*=\s*["']?canonical\b""", r"""\bhref\s*=\s*["']?([^"'\s>]+)"""),
-        _tag_target(F.col(html), "meta", r"""\bhttp-equiv\s*=\s*["']?refresh\b""", r"""\burl\s*=\s*["']?([^"'\s>]+)"""))
+    targets = F.concat(
+        _tag_targets(F.col(html), "link", r"""\brel\s*=\s*["']?canonical\b""", r"""\bhref\s*=\s*["']?([^"'\s>]+)"""),
+        _tag_targets(F.col(html), "meta", r"""\bhttp-equiv\s*=\s*["']?refresh\b""", r"""\burl\s*=\s*["']?([^"'\s>]+)"""))
     df = pages.select(F.col(key).alias("key"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
-                      plain_form(F.col(url)).alias("form"), plain_form(target).alias("target"))
+                      plain_form(F.col(url)).alias("form"),
+                      F.transform(targets, lambda x: full_address(x, F.col(url))).alias("targets"))
     df = stored(df.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules)), "judged-urls")
     actions = {r.name: r.action for r in rules}
     allowed = F.coalesce(F.col("rule").isin([n for n, a in actions.items() if a == "allow"]), F.lit(False))
     blocked = F.coalesce(F.col("rule").isin([n for n, a in actions.items() if a == "block"]), F.lit(False))
 
-    links = df.where("form <> target").select(F.col("form").alias("a"), F.col("target").alias("b"))
+    named = df.where("form is not null").select("form", F.explode("targets").alias("address")).select(
+        F.col("form").alias("a"), plain_form(F.col("address")).alias("b"),
+        fitting_rule(url_host(F.col("address")), url_path(F.col("address")), rules).alias("rule"))
+    named = stored(named.where("b is not null"), "named-urls")
+    links = named.where("a <> b").select("a", "b")
     groups = connected_components(links)
-    forms = df.where("form is not null").groupBy("form").agg(
+    judged = df.where("form is not null").select("form", "rule").unionByName(named.select(F.col("b").alias("form"), "rule"))
+    forms = judged.groupBy("form").agg(
         F.max(allowed).alias("allowed"), F.max(blocked).alias("blocked"))
     forms = forms.join(groups, forms.form == groups.id, "left").select(
         "form", F.coalesce("component_id", "form").alias("resource"), "allowed", "blocked")
