@@ -30,6 +30,12 @@ def test_counts_of_every_text(spark):
     assert not any(r.kept for r in found if r.base_failed)
 
 
+def test_windows_of_a_long_text_with_similar_hashes_differ(spark):
+    # Found by search: the 64-bit hashes of the last two windows that start with "a b" differ in their lowest 16 bits only.
+    text = " ".join(f"n{i}" for i in range(40_000)) + " a b c157935 a b c52353625"
+    assert judge_by_divergence(documents(spark, [text])).first().n_repeat_words == 0
+
+
 def prose(rng, n):
     """Made-up prose: common words between invented ones."""
     return " ".join(rng.choice("the of and to in is that it for was on".split()) if rng.random() < 0.4

@@ -57,25 +57,21 @@ def with_repeated_window_words(df: DataFrame, words: str, out: str, width: int =
     """Add ``out``: how many words lie in windows of ``width`` words that occur
     twice or more in the same text.
 
-    Each window becomes one long: its hash, whose lowest bits make room for its
-    position.  After sorting, equal windows are neighbours, and the bits of the
-    hash that are left tell them from others.
+    Each window becomes its whole hash and its position.  After sorting, equal
+    windows are neighbours.
     """
     windows = F.when(F.size(words) >= width, F.transform(
         F.sequence(F.lit(0), F.size(words) - width),
         lambda i: F.xxhash64(*[F.get(F.col(words), i + k) for k in range(width)]))).otherwise(
             F.array().cast("array<bigint>"))
-    df = df.withColumn("_h", windows).withColumn("_bits", F.length(F.bin(F.size("_h"))))
-    df = df.withColumn("_sorted", F.expr(
-        "array_sort(transform(_h, (h, i) -> shiftleft(shiftright(h, _bits), _bits) | i))"))
+    df = df.withColumn("_h", windows)
+    df = df.withColumn("_sorted", F.expr("sort_array(transform(_h, (h, i) -> struct(h as h, i as i)))"))
     df = df.withColumn("_at", F.expr(
-        "array_sort(transform(filter(_sorted, (x, i) ->"
-        " shiftright(x, _bits) <=> shiftright(get(_sorted, i - 1), _bits)"
-        " or shiftright(x, _bits) <=> shiftright(get(_sorted, i + 1), _bits)),"
-        " x -> int(x & (shiftleft(1L, _bits) - 1))))"))
+        "sort_array(transform(filter(_sorted, (x, i) ->"
+        " x.h <=> get(_sorted, i - 1).h or x.h <=> get(_sorted, i + 1).h), x -> x.i))"))
     covered = F.expr(f"aggregate(transform(_at, (p, i) -> "
                      f"least({width}, coalesce(get(_at, i + 1), p + {width}) - p)), 0L, (s, x) -> s + x)")
-    return df.withColumn(out, covered).drop("_h", "_bits", "_sorted", "_at")
+    return df.withColumn(out, covered).drop("_h", "_sorted", "_at")
 
 
 def _jensen_shannon(p: str, q: str) -> Column:
