@@ -63,6 +63,7 @@ def test_rows_without_a_key_are_judged_too(spark, tmp_path):
     clean = [prose(rng, 120) for _ in range(80)]
     passage, line = prose(rng, 90), "menu home about"
     around = [prose(rng, 60) for _ in range(4)]
+    # Garbled text made up for the test.
     junk = " ".join("$$|## 99&& XX%%" for _ in range(80))
     keyless = [junk, clean[0], clean[1].replace(".", " x.", 1), f"{line}\n{around[0]}",
                f"{around[1]} {passage} {around[2]}", f"{around[3]} {passage}"]
