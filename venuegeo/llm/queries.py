@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegeo.llm.byte_bpe import decode_ids, encode_texts
@@ -15,6 +15,7 @@ from venuegeo.llm.language_model import score_texts
 from venuegeo.llm.line_dedup import drop_repeated_lines
 from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
+from venuegeo.llm.personal_data import KINDS, find_personal_data
 from venuegeo.llm.quality_model import score_quality
 from venuegeo.llm.quality_rules import judge_by_divergence
 from venuegeo.llm.repeated_passages import drop_repeated_passages
@@ -80,3 +81,18 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What is left of every document without strings of 400 bytes that occur elsewhere too."""
     left = drop_repeated_passages(_documents(spark, data_dir))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where e-mail and IP addresses, card and phone numbers lie in every document.
+
+    Counts and digest cover what strict patterns find; ``spans`` also holds what the trees add."""
+    found = find_personal_data(_documents(spark, data_dir))
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*[F.lit(k) for k in KINDS])
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["sort"]), s["begin"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [F.expr(f"size(filter(spans, s -> s.strict and s.sort = {i}))").cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed(strict).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
