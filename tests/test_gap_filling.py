@@ -4,7 +4,7 @@ from venuegeo.config import CapacityParams
 from venuegeo.plans.capacity import CapacityBuild
 
 SIZED = ("name string, x double, y double, liquor_license boolean, site_x double, site_y double, building_id long, "
-         "sq_footage int, occupancy int, reverse_calc int, average_calc int")
+         "sq_footage int, occupancy int, reverse_calc int, average_calc int, bar_fid long")
 
 
 @pytest.mark.parametrize("options, area, licence", [
@@ -16,7 +16,7 @@ def test_missing_areas_are_filled_from_five_neighbours(spark, options, area, lic
               ("G", 1000.0, 900)]
     build = CapacityBuild(None, None, None, None, params=CapacityParams(**options))
     build.sized = spark.createDataFrame(
-        [(n, x, 0.0, False, x, 0.0, i, a, 1, None, a) for i, (n, x, a) in enumerate(places)], SIZED)
+        [(n, x, 0.0, False, x, 0.0, i, a, 1, None, a, i) for i, (n, x, a) in enumerate(places)], SIZED)
     build.unmatched = spark.createDataFrame([("H", 0.5, 0.0, True, 9)],
                                             "name string, x double, y double, liquor_license boolean, ogc_fid long")
     found = {r.name: r for r in build.imputed.collect()}

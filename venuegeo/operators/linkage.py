@@ -220,7 +220,7 @@ def street_columns(pairs: DataFrame, bar_addr: str = "address",
 
 def best_matches(ranked: DataFrame) -> DataFrame:
     """Rank-one candidates consolidated per bar name, premises, licence flag
-    and bar point, with independent maxima of their attributes."""
+    and bar point, with independent maxima of their attributes and the least ``ogc_fid`` as ``bar_fid``."""
     top = ranked.where(F.col("rank") == 1)
     return top.groupBy("name", "site_x", "site_y", "building_id", "liquor_license", "x", "y").agg(
         F.max("issue_date").alias("issue_date"),
@@ -229,6 +229,7 @@ def best_matches(ranked: DataFrame) -> DataFrame:
         F.max("description").alias("description_of_occupancy"),
         F.max("street").alias("address"),
         F.max("osm_id").alias("osm_id"),
+        F.min("ogc_fid").alias("bar_fid"),
     )
 
 

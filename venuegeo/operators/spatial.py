@@ -12,17 +12,19 @@ candidates.
   cell side is at least its (padded) bounding-box extent, so it covers at
   most 2x2 cells however large it is, and a country does not explode into
   millions of cells.  Points probe one cell per level in use.
-* Nearest neighbours with no distance bound (:func:`knn_join`) run in
+* Nearest neighbours with no distance bound (:func:`knn_join`) first run in
   rounds of growing radius; a query leaves as soon as its k-th neighbour is
-  provably final, and the last round covers the whole extent.
+  provably final.  Those that are still open are far from most candidates; they
+  descend a multi-level grid of counts to the few cells that matter.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from venuegeo.functions import geometry as geo
@@ -159,7 +161,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
              qid: str = "qid", qx: str = "qx", qy: str = "qy", cx: str = "cx", cy: str = "cy",
              eligible: Column | None = None, distance: Column | None = None,
              start_radius: float = 64.0, growth: float = 4.0, rank_col: str = "rank",
-             checkpoint_rounds: bool = True) -> DataFrame:
+             radius_rounds: int = 3) -> DataFrame:
     """The ``k`` best candidates of every query by ``order``, at any distance.
 
     ``order`` is a list of sort columns over the joined pair whose first
@@ -169,13 +171,12 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
     ``distance``).  ``eligible`` filters pairs before ranking (for example
     "a different name").
 
-    Round ``i`` joins each remaining query to candidates within radius
-    ``r_i`` through a grid of side ``r_i``.  A query is final once it has
+    Each of ``radius_rounds`` rounds joins the remaining queries to candidates within
+    a growing radius through a grid of that side.  A query is final once it has
     ``k`` eligible candidates whose first sort key is below the smallest
-    key any farther candidate could have (``r_i`` itself, with radii kept
-    whole numbers).  Others move to the next round with ``r * growth``; the
-    last round's radius is the diagonal of both tables' extent, so every query ends with its
-    exact answer.  Rounds are checkpointed so a lost executor replays one
+    key any farther candidate could have (the radius itself, a whole number).  The rest
+    takes its candidates from the cells that :func:`nearest_cells` finds; if too few of those are
+    eligible, from more of them.  Rounds are checkpointed so a lost executor replays one
     round, not the chain.
     """
     qspan = _span(queries, qx, qy)
@@ -185,43 +186,111 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, order: Sequence[
                             right_xy=(cx, cy), distance_col="distance")
         return empty.withColumnRenamed("_rx", cx).withColumnRenamed("_ry", cy) \
             .withColumn(rank_col, F.lit(0))
-    span = math.hypot(max(qspan[1], cspan[1]) - min(qspan[0], cspan[0]),
-                      max(qspan[3], cspan[3]) - min(qspan[2], cspan[2]))
-    span = float(math.ceil(span)) + 1.0
-    remaining = queries
-    radius = float(math.ceil(start_radius))
-    results = []
-    while True:
-        final = radius >= span
-        pairs = radius_join(remaining, candidates, radius, left_xy=(qx, qy), right_xy=(cx, cy),
-                            distance_col="distance")
-        pairs = pairs.withColumnRenamed("_rx", cx).withColumnRenamed("_ry", cy)
+    key = distance if distance is not None else F.col("distance")
+    best = Window.partitionBy(qid).orderBy(*order)
+
+    def ranked(pairs: DataFrame) -> DataFrame:
         if eligible is not None:
             pairs = pairs.where(eligible)
-        key = distance if distance is not None else F.col("distance")
-        w = Window.partitionBy(qid).orderBy(*order)
-        ranked = pairs.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-        if final:
-            results.append(ranked)
-            break
-        ranked = ranked.withColumn("_key", key)
-        if checkpoint_rounds:
-            ranked = cut_lineage(ranked)
-        stats = ranked.groupBy(qid).agg(F.count(F.lit(1)).alias("_n"), F.max("_key").alias("_kth"))
-        done_ids = stats.where((F.col("_n") == k) & (F.col("_kth") < F.lit(radius))).select(qid)
-        results.append(ranked.join(done_ids, qid, "left_semi").drop("_key"))
-        remaining = remaining.join(done_ids, qid, "left_anti")
-        if checkpoint_rounds:
-            remaining = cut_lineage(remaining)
-        if remaining.isEmpty():
-            break
+        return pairs.withColumn(rank_col, F.row_number().over(best)).where(F.col(rank_col) <= k)
+
+    remaining, results = queries.where(F.col(qx).isNotNull() & F.col(qy).isNotNull()), []
+
+    def settle(found: DataFrame, reach: Column) -> bool:
+        """Keep the answers of queries that are final within their ``reach``; whether none is left."""
+        nonlocal remaining
+        found = cut_lineage(found.withColumn("_key", key))
+        done = found.groupBy(qid).agg(F.count(F.lit(1)).alias("_n"), F.max("_key").alias("_kth"), F.max(reach).alias("_reach")) \
+            .where((F.col("_reach") == math.inf) | (F.col("_n") == k) & (F.col("_kth") < F.col("_reach"))).select(qid)
+        results.append(found.join(done, qid, "left_semi").select(*columns))
+        remaining = cut_lineage(remaining.join(done, qid, "left_anti"))
+        return remaining.isEmpty()
+
+    columns = [*queries.columns, *candidates.columns, "distance", rank_col]
+    radius = float(math.ceil(start_radius))
+    for _ in range(radius_rounds):
+        pairs = radius_join(remaining, candidates, radius, left_xy=(qx, qy), right_xy=(cx, cy), distance_col="distance")
+        pairs = pairs.withColumnRenamed("_rx", cx).withColumnRenamed("_ry", cy)
+        if settle(ranked(pairs), F.lit(radius)):
+            return _union(results)
         radius = float(math.ceil(radius * growth))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+
+    cells = CountGrid.of(candidates, cx, cy, cspan)
+    keyed = candidates.withColumn("_cx", _cell(F.col(cx), cells.side)).withColumn("_cy", _cell(F.col(cy), cells.side))
+    # Some of the nearest may not be eligible.
+    need = 2 * k
+    while True:
+        near = nearest_cells(remaining.select(qid, qx, qy), cells, need, qid, qx, qy)
+        pairs = remaining.join(near, qid).join(keyed, ["_cx", "_cy"]).withColumn(
+            "distance", geo.point_distance(F.col(qx), F.col(qy), F.col(cx), F.col(cy)))
+        if settle(ranked(pairs), F.col("_within")) or need > cells.total:
+            return _union(results)
+        need *= 8
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
+@dataclass
+class CountGrid:
+    """Numbers of points per cell, at levels whose cells are eight times as wide from one to the next."""
+
+    levels: list[DataFrame]
+    widest: list[Row]
+    side: float
+
+    @property
+    def total(self) -> int:
+        return sum(cell["_c"] for cell in self.widest)
+
+    @classmethod
+    def of(cls, points: DataFrame, x: str, y: str, span, side: float = 64.0) -> CountGrid:
+        """``span`` is the least and greatest ``x`` and ``y``.  The top level has four cells at most."""
+        finest = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(
+            _cell(F.col(x), side).alias("_cx"), _cell(F.col(y), side).alias("_cy")).agg(F.count(F.lit(1)).alias("_c"))
+        levels = [cut_lineage(finest)]
+        width = side
+        while width < max(span[1] - span[0], span[3] - span[2]):
+            width *= 8
+            levels.append(levels[-1].groupBy(F.floor(F.col("_cx") / 8).alias("_cx"), F.floor(F.col("_cy") / 8).alias("_cy"))
+                          .agg(F.sum("_c").alias("_c")))
+        return cls(levels, levels[-1].collect(), side)
+
+
+def nearest_cells(queries: DataFrame, grid: CountGrid, need: int, qid: str = "qid", qx: str = "qx", qy: str = "qy") -> DataFrame:
+    """The finest cells that can hold one of the ``need`` points nearest to each query: ``qid, _cx, _cy, _within``.
+
+    The search starts at the widest cells.  The cells whose farthest corners are nearest and that together hold ``need`` points
+    bound the distance; of all others, only those that begin within it are opened.  So a request far from all
+    points opens the near edge of the crowd, not the crowd.  All points up to ``_within`` lie in the cells returned; it is
+    infinite where these are all cells."""
+    top = len(grid.levels) - 1
+    widest = [F.struct(F.lit(r["_cx"]).alias("_cx"), F.lit(r["_cy"]).alias("_cy"), F.lit(r["_c"]).alias("_c"))
+              for r in grid.widest]
+    opened = queries.withColumn("_cell", F.explode(F.array(*widest))).select(qid, qx, qy, "_cell.*")
+    for level in range(top, -1, -1):
+        if level < top:
+            inner = grid.levels[level].select(F.floor(F.col("_cx") / 8).alias("_px"), F.floor(F.col("_cy") / 8).alias("_py"), "_cx", "_cy", "_c")
+            opened = opened.select(qid, qx, qy, F.col("_cx").alias("_px"), F.col("_cy").alias("_py")).join(inner, ["_px", "_py"])
+        side = F.lit(grid.side * 8.0 ** level)
+        gaps, spans = [], []
+        for at, cell in ((F.col(qx), F.col("_cx")), (F.col(qy), F.col("_cy"))):
+            low, high = cell * side, (cell + 1) * side
+            gaps.append(F.greatest(low - at, at - high, F.lit(0.0)))
+            spans.append(F.greatest(F.abs(at - low), F.abs(at - high)))
+        opened = opened.select("*", F.hypot(*gaps).alias("_near"), F.hypot(*spans).alias("_far"))
+        held = F.sum("_c").over(Window.partitionBy(qid).orderBy("_far").rowsBetween(Window.unboundedPreceding, 0))
+        opened = opened.withColumn("_held", held)
+        # One unit more leaves room for ties and rounding.
+        within = F.min(F.when(F.col("_held") >= need, F.col("_far") + 1.0)).over(Window.partitionBy(qid))
+        opened = opened.withColumn("_within", F.coalesce(within, F.lit(math.inf))).where(F.col("_near") <= F.col("_within"))
+    return opened.select(qid, "_cx", "_cy", "_within")
+
+
 # --------------------------------------------------------------------------
 # Points within disks of varying radius
 # --------------------------------------------------------------------------

@@ -25,6 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from venuegeo.functions import planar
+from venuegeo.functions.clipping import clip_to_cell
 from venuegeo.operators.spatial import radius_join, within_disks_join
 from venuegeo.session import cut_lineage
 
@@ -194,6 +195,21 @@ def clipped_area(geom, cell) -> "F.Column":
                           F.col(cell) if isinstance(cell, str) else cell)
 
 
+MULTIPOLYGON_DDL = "array<array<array<struct<x:double,y:double>>>>"
+
+
+def _clipped_polygons(geoms: pd.Series, cells: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([clip_to_cell(g, c) for g, c in zip(geoms, cells)], columns=["geom", "area", "perimeter"])
+
+
+def clipped_polygon(geom, cell) -> "F.Column":
+    """A footprint within a convex cell as a struct of ``geom`` (separate pieces are separate parts), ``area`` and
+    ``perimeter``."""
+    clip = pandas_udf(_clipped_polygons, f"struct<geom:{MULTIPOLYGON_DDL},area:double,perimeter:double>")
+    return clip(F.col(geom) if isinstance(geom, str) else geom,
+                F.col(cell) if isinstance(cell, str) else cell)
+
+
 @pandas_udf(DoubleType())
 def _clipped_distance_udf(px: pd.Series, py: pd.Series, geoms: pd.Series, cells: pd.Series) -> pd.Series:
     return pd.Series([planar.distance_to_clipped(a, b, g, c) for a, b, g, c in zip(px, py, geoms, cells)])

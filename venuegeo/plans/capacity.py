@@ -119,6 +119,14 @@ class CapacityBuild:
         return self.site_buildings.select("site_x", "site_y", "building_id", "canonical_id") \
             .join(per_canon, ["site_x", "site_y", "canonical_id"])
 
+    @cached_property
+    def premises_polygons(self) -> DataFrame:
+        """The premises themselves: ``site_x, site_y, building_id, geom, area, perimeter``, one row per site and
+        canonical footprint."""
+        own = self.premises.where(F.col("building_id") == F.col("canonical_id"))
+        return own.select("site_x", "site_y", "building_id", tessellation.clipped_polygon("geom", "cell").alias("p")) \
+            .select("site_x", "site_y", "building_id", "p.*")
+
     @cached_property
     def cert_premises(self) -> DataFrame:
         """One row per (certificate, containing building) with the premises."""
@@ -192,7 +200,7 @@ class CapacityBuild:
         a deterministic row key."""
         matched = self.sized.select(
             "name", "x", "y", "liquor_license", "site_x", "site_y", "building_id", "sq_footage",
-            "occupancy", "reverse_calc", "average_calc", F.lit(None).cast("long").alias("ogc_fid"))
+            "occupancy", "reverse_calc", "average_calc", "bar_fid", F.lit(None).cast("long").alias("ogc_fid"))
         carried = ["liquor_license"] if self.params.carry_licence else []
         extra = self.unmatched.select("name", "x", "y", "ogc_fid", *carried)
         rows = matched.unionByName(extra, allowMissingColumns=True)

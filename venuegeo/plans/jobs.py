@@ -18,8 +18,9 @@ from venuegeo.functions.text import clean_int, keyword_match
 from venuegeo.operators import geocode, linkage, nearest, sizing, tessellation
 from venuegeo.operators.spatial import point_in_polygon_join, polygon_distance_join
 from venuegeo.plans.capacity import CapacityBuild, canonical_buildings
-from venuegeo.session import input_folder, scratch_path
+from venuegeo.session import scratch_path
 from venuegeo.sources import readers, sinks
+from venuegeo.sources.store import VersionedTable, state_folder
 
 # Location used by the single-point nearest-bar jobs (degrees).
 DEFAULT_LOCATION = (-79.4, 37.075)
@@ -232,6 +233,12 @@ def premises_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "occupancy_load", "description_of_occupancy", "address")
 
 
+def premises_polygon_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every premises as a polygon in Mercator units, stored, with its area and perimeter."""
+    polygons = _build(spark, data_dir).premises_polygons
+    return sinks.write_table(polygons, _out(spark, out_dir, "premises_polygons"))
+
+
 def premises_use_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged premises whose maximum description is alcohol-related."""
     return _build(spark, data_dir).merged_in_use.select("trading_as", "site_x", "site_y", "building_id")
@@ -375,6 +382,67 @@ def venue_capacity_build(spark: SparkSession, data_dir: str, out_dir: str | None
     return sinks.write_table(_build(spark, data_dir).final, _out(spark, out_dir, "bar_capacity"))
 
 
+#: Gaps are filled from bars with known areas, and bars without premises keep their licence flag.
+KNOWN_AREAS = CapacityParams(fill_from_known=True, carry_licence=True)
+CAPACITY_INPUTS = ["bar_points", "occupancy_certs", "building_shapes", "licence_features", "address_fixes"]
+
+
+def _capacity_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> VersionedTable:
+    return VersionedTable(spark, store_dir or state_folder(spark, "capacity-store", data_dir, CAPACITY_INPUTS))
+
+
+def bar_area_mean_of_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area and occupancy of every matched or appended bar, gaps filled with the mean of the five nearest known areas."""
+    rows = CapacityBuild.from_folder(spark, data_dir, KNOWN_AREAS).imputed
+    whole = {"sq_footage": "sq_footage", "occupancy": "occupancy", "average_calc": "avg_sq_footage"}
+    return rows.select(F.coalesce("bar_fid", "ogc_fid").alias("ogc_fid"), "name", "site_x", "site_y", "building_id",
+                       *[F.col(c).cast("long").alias(name) for c, name in whole.items()])
+
+
+def capacity_table_known_areas(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Build the bar capacity table from known areas and make it the current version of the stored table.
+
+    Without a ``store_dir``, the store belongs to the input tables as they are now."""
+    final = CapacityBuild.from_folder(spark, data_dir, KNOWN_AREAS).final
+    rows = final.withColumns({c: F.col(c).cast("long") for c in ("avg_sq_footage", "occupancy")})
+    return _capacity_store(spark, data_dir, store_dir).publish(rows, "x", "y")
+
+
+ANSWER_LABELS = {"name": "Name", "square_footage": "Square Footage", "expected_full_occupancy": "Expected Full Occupancy",
+                 "distance": "Distance From Location (Meters)", "liquor_license": "Liquor License"}
+
+
+def capacity_answers_from_store(spark: SparkSession, data_dir: str, store_dir: str | None = None,
+                                out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The ``k`` bars of the stored capacity table nearest every request, with all published fields.
+
+    The table is built only if the store has none yet.  Answers are also written as labelled JSON objects; requests that get no
+    answer go to a quarantine with the reason."""
+    store = _capacity_store(spark, data_dir, store_dir)
+    published = store.read()
+    if published is None:
+        published = capacity_table_known_areas(spark, data_dir, store.root)
+    root = _out(spark, out_dir, "capacity_answers")
+    loaded = readers.request_locations(readers.read_table(spark, data_dir, "query_points"))
+    at_pole = F.abs("lat") == 90
+    poles = loaded.rows.where(at_pole).select("request_id", F.lit("latitude without a Mercator value").alias("reason"))
+    sinks.write_table(loaded.quarantine.unionByName(poles), f"{root}/quarantine")
+    requests = loaded.rows.where(~at_pole).dropDuplicates(["request_id"])
+    answers = sinks.write_table(nearest.answers_from_table(requests, published, k), f"{root}/answers")
+    sinks.write_table(sinks.json_records(answers, ANSWER_LABELS, keep=("request_id", "rank")), f"{root}/json")
+    return answers
+
+
+def capacity_answer(spark: SparkSession, store_dir: str, lon: float, lat: float, k: int = 5) -> DataFrame:
+    """The ``k`` stored bars nearest one location, as labelled JSON objects; reads only the files around it."""
+    published = VersionedTable(spark, store_dir).read()
+    if published is None:
+        raise FileNotFoundError(f"no capacity table has been published in {store_dir}")
+    found = nearest.nearest_in_table(published, lon, lat, k).withColumnsRenamed(
+        {"avg_sq_footage": "square_footage", "occupancy": "expected_full_occupancy"})
+    return sinks.json_records(found, ANSWER_LABELS, keep=("rank",))
+
+
 def all_bars_listing(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Every row of the published table (built first when no path is given)."""
     if table_path is None:
@@ -460,9 +528,11 @@ def reverse_geocode_with_misses(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _resume(spark: SparkSession, data_dir: str, out_dir: str | None):
     """The cache outlives the run: it lies in ``out_dir`` or in a folder that belongs to the
-    input, so a later run finds the answers of this one."""
+    stored answers and boundaries as they are, so a later run finds the answers of this one, and replaced
+    tables take effect."""
     root = _out(spark, out_dir, "geocode_resume")
-    cache_path = f"{out_dir.rstrip('/') if out_dir else input_folder(spark, 'geocode-cache', data_dir)}/cache.parquet"
+    folder = out_dir.rstrip("/") if out_dir else state_folder(spark, "geocode-cache", data_dir, ["geocode_cache", "place_bounds"])
+    cache_path = f"{folder}/cache.parquet"
     if not readers.write_completed(spark, cache_path):
         seed = readers.read_table(spark, data_dir, "geocode_cache")
         seed.write.mode("overwrite").parquet(cache_path)

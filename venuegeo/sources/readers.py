@@ -124,25 +124,25 @@ def mercator_buildings(buildings: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 _FEATURE_SCHEMA = (
-    "type string, "
-    "properties struct<LICENSE_NO:string,TRADE_NAME:string,APPLICANT:string,CLASS:string,STATUS:string>, "
-    "geometry struct<type:string,coordinates:string>, "
-    "_corrupt_record string"
+    "type:string, "
+    "properties:struct<LICENSE_NO:string,TRADE_NAME:string,APPLICANT:string,CLASS:string,STATUS:string>, "
+    "geometry:struct<type:string,coordinates:string>"
 )
 
 
 def licence_layer(features: DataFrame) -> Loaded:
     """Parse licence lines into typed rows with a ``points`` multipoint.
 
-    A line is usable when it is valid JSON whose geometry is a Point of
+    A line is usable when it is one valid JSON object whose geometry is a Point of
     exactly two numbers or a MultiPoint of such pairs.  Other lines go to
     the quarantine with their ``line_no`` and a reason.  Identical lines
     stay separate rows."""
-    parsed = features.select(
-        "line_no",
-        F.from_json("feature", _FEATURE_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("f"),
-    )
+    # Within brackets, anything before or after the object makes another list or none.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), f"array<struct<{_FEATURE_SCHEMA}>>", strict)
+    parsed = features.select("line_no", listed.alias("l"), F.try_parse_json("feature").alias("v")).select(
+        "line_no", F.when((F.size("l") == 1) & F.col("v").isNotNull(), F.get("l", F.lit(0))).alias("f"),
+        F.schema_of_variant(F.try_variant_get("v", "$.geometry.coordinates", "variant")).alias("kind"))
     gtype = F.col("f.geometry.type")
     coords = F.col("f.geometry.coordinates")
     def pair_ok(a):
@@ -156,10 +156,11 @@ def licence_layer(features: DataFrame) -> Loaded:
     point_ok = (gtype == "Point") & F.coalesce(pair_ok(as_point), F.lit(False))
     multi_ok = (gtype == "MultiPoint") & F.coalesce(
         (F.size(as_multi) > 0) & F.forall(as_multi, lambda a: a.isNotNull() & pair_ok(a)), F.lit(False))
-    reason = (F.when(F.col("f").isNull() | F.col("f._corrupt_record").isNotNull(), F.lit("malformed json"))
+    texts = F.coalesce(F.col("kind").rlike("STRING|BOOLEAN|OBJECT"), F.lit(False))
+    reason = (F.when(F.col("f").isNull(), F.lit("malformed json"))
               .when(F.col("f.geometry").isNull() | gtype.isNull(), F.lit("null geometry"))
               .when(~gtype.isin("Point", "MultiPoint"), F.lit("unsupported geometry type"))
-              .when(~(point_ok | multi_ok), F.lit("bad coordinates")))
+              .when(texts | ~(point_ok | multi_ok), F.lit("bad coordinates")))
     staged = parsed.select("line_no", "f", reason.alias("reason"), gtype.alias("gtype"), coords.alias("c"))
     rows = staged.where(F.col("reason").isNull()).select(
         "line_no",

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegeo.operators import nearest
-from venuegeo.session import input_folder
 from venuegeo.sources import readers
+from venuegeo.sources.store import state_folder
 
 REQUEST_SCHEMA = "request_id bigint, location string, requested_at timestamp, received_at timestamp"
 
@@ -68,11 +68,11 @@ def answer_request_stream(spark: SparkSession, data_dir: str, state_dir: str | N
     """Run the request stream over the stored request table until it has
     consumed everything available, then return every answer.
 
-    The default state folder is derived from the input path under the
-    session's checkpoint folder, so calling again resumes the same stream
-    and answers nothing twice."""
+    The default state folder lies under the session's checkpoint folder and belongs to the
+    tables as they are: calling again resumes the same stream and answers nothing twice, also after
+    further request files have arrived, while replaced requests or bars are answered anew."""
     if state_dir is None:
-        state_dir = input_folder(spark, "nearest-request-stream", data_dir)
+        state_dir = state_folder(spark, "nearest-request-stream", data_dir, ["bar_points"], growing="query_points")
     venues = readers.venue_layer(readers.read_table(spark, data_dir, "bar_points"))
     query = run_request_stream(spark, f"{data_dir}/query_points.parquet", venues, state_dir, k)
     query.awaitTermination()
