@@ -1,13 +1,12 @@
 import math
 from collections import Counter
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from text_samples import documents, lowered, odd_texts, seeded, words
 
-from venuegeo.llm.language_model import CLASSES, LanguageModelOptions, class_log10, score_texts
+from venuegeo.llm.language_model import CLASSES, LanguageModelOptions, class_log10, log_normalisers, score_texts
 
 
 def patterned(rng, n):
@@ -41,8 +40,9 @@ def test_base_scores_and_gain_on_unseen_texts(spark, table):
 def test_class_probabilities_sum_to_one():
     draw = np.random.default_rng(0)
     vectors = (*[draw.normal(size=(CLASSES, 8)) for _ in range(3)], draw.normal(size=CLASSES))
-    sums = (10.0 ** class_log10(SimpleNamespace(id=1, value=vectors)).reshape(-1, CLASSES)).sum(1)
-    assert np.allclose(sums, 1, atol=1e-3)
+    contexts = np.repeat([0, 7, CLASSES + 3, CLASSES**2 - 1], CLASSES)
+    chances = 10.0 ** class_log10(vectors, log_normalisers(vectors), contexts, np.tile(np.arange(CLASSES), 4))
+    assert np.allclose(chances.reshape(4, -1).sum(1), 1)
 
 
 def test_no_rows_and_no_training_rows(spark):

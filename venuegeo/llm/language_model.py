@@ -100,17 +100,18 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _class_counts(batches: Iterator[pa.RecordBatch], table) -> Iterator[pa.RecordBatch]:
     words, _, ranks = table.value
-    counts = np.zeros(CLASSES**3, np.int32)
+    cells, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in slices(batches, "text"):
         tokens = Tokens(batch.column("text"))
         classes, _ = tokens.classes(words, ranks)
-        cells, n = np.unique(tokens.contexts(classes) * CLASSES + classes, return_counts=True)
-        counts[cells] += n.astype(np.int32)
-    for block, part in enumerate(counts.reshape(CLASSES, -1)):
-        cells = np.flatnonzero(part)
-        if len(cells):
-            yield pa.record_batch([pa.array([block]), pa.array([cells.astype("<u2").tobytes()]),
-                                   pa.array([part[cells].astype("<i4").tobytes()])], ["block", "cells", "n"])
+        found, n = np.unique(tokens.contexts(classes) * CLASSES + classes, return_counts=True)
+        cells, place = np.unique(np.concatenate([cells, found]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, n])).astype(np.int64)
+    bounds = np.searchsorted(cells, np.arange(CLASSES + 1) * CLASSES**2)
+    for block in np.flatnonzero(np.diff(bounds)).tolist():
+        own = slice(bounds[block], bounds[block + 1])
+        yield pa.record_batch([pa.array([block]), pa.array([(cells[own] % CLASSES**2).astype("<u2").tobytes()]),
+                               pa.array([counts[own].astype("<i4").tobytes()])], ["block", "cells", "n"])
 
 
 def _merge_block(parts: pa.Table) -> pa.Table:
@@ -174,20 +175,28 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([sum(rows).astype("<f8").tobytes()])], ["n"])
 
 
-_NORMALISED: dict[int, np.ndarray] = {}
+_NORMALISERS: dict[int, np.ndarray] = {}
 
 
-def class_log10(model) -> np.ndarray:
-    """log10 probability of each class after each pair of classes, once for each worker."""
-    if model.id not in _NORMALISED:
-        _NORMALISED.clear()
-        found = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
-        for block in range(CLASSES):
-            scores = _scores_of(model.value, block)
-            scores -= scores.max(1, keepdims=True)
-            found[block] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
-        _NORMALISED[model.id] = found.ravel()
-    return _NORMALISED[model.id]
+def log_normalisers(vectors: tuple) -> np.ndarray:
+    """Logarithm of the summed scores of all classes after each pair of classes."""
+    found = np.empty((CLASSES, CLASSES))
+    for block in range(CLASSES):
+        scores = _scores_of(vectors, block)
+        top = scores.max(1)
+        found[block] = top + np.log(np.exp(scores - top[:, None]).sum(1))
+    return found.ravel()
+
+
+def class_log10(vectors: tuple, normalisers: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """log10 probability of each of ``classes`` after the two classes that ``contexts`` name."""
+    far, near, next_, bias = vectors
+    found = np.empty(len(classes))
+    for a in range(0, len(classes), 1 << 16):
+        c, w = contexts[a:a + (1 << 16)], classes[a:a + (1 << 16)]
+        scores = np.einsum("ij,ij->i", far[c // CLASSES] + near[c % CLASSES], next_[w])
+        found[a:a + (1 << 16)] = (scores + bias[w] - normalisers[c]) / np.log(10)
+    return found
 
 
 class _SharedModel:
@@ -205,12 +214,14 @@ class _SharedModel:
 def _score(batches: Iterator[pa.RecordBatch], table, model, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Sums over each text's tokens; words beyond the table are returned to be looked up."""
     words, counts, ranks = table.value
-    chances = class_log10(model)
+    if model.id not in _NORMALISERS:
+        _NORMALISERS.clear()
+        _NORMALISERS[model.id] = log_normalisers(model.value)
     logs = np.log10(counts + 1.0)
     for batch in slices(batches, "text"):
         tokens = Tokens(batch.column("text"))
         classes, at = tokens.classes(words, ranks)
-        token = chances[tokens.contexts(classes) * CLASSES + classes].astype(float)
+        token = class_log10(model.value, _NORMALISERS[model.id], tokens.contexts(classes), classes)
         known = np.where(at >= 0, logs[at], 0.0) if len(words) else np.zeros(len(at))
         shared = classes >= CLASSES - KINDS
         token += np.where(shared, known - sizes[np.maximum(classes - (CLASSES - KINDS), 0)], 0.0)
