@@ -54,7 +54,8 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 def _runs(batches: Iterator[pa.RecordBatch], o: PassageOptions) -> Iterator[pa.RecordBatch]:
     """Runs of starting positions whose windows share their anchor."""
-    for batch in slices(batches, "text"):
+    # Small slices, as about ten numbers are held for each byte.
+    for batch in slices(batches, "text", 1 << 18):
         data, offsets = text_buffers(batch.column("text"))
         if len(data) < o.length:
             continue
@@ -197,7 +198,7 @@ def _twins(batches: Iterator[pa.RecordBatch], o: PassageOptions) -> Iterator[pa.
     held = None
     for batch in batches:
         held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        if held["bytes"].nbytes > 1 << 22:
+        if held["bytes"].nbytes > 1 << 21:
             anchor, part = held["anchor"].to_numpy(), held["part"].to_numpy()
             cut = int(np.flatnonzero((anchor != anchor[-1]) | (part != part[-1]))[-1:].sum()) + 1
             if (anchor[0], part[0]) != (anchor[-1], part[-1]):
@@ -269,7 +270,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                                                        (F.col("classes") > o.crowd).alias("crowded"))
         tested = stored(tested.groupBy("id").agg(F.collect_list(F.struct(
             "start", "count", "lead", "anchor", "single", "crowded")).alias("runs")), "tested-runs")
-        return join_ids(rows, tested, "id", "inner", 200_000).mapInArrow(
+        return join_ids(rows, tested, "id", "inner", weight=F.size("runs")).mapInArrow(
             partial(_contexts, o=o), f"id {id_type}, anchor long, part int, start long, lead int, single boolean, bytes binary")
 
     twins = contexts(rivals.where(F.col("classes") <= o.sortable)).repartition("anchor", "part").sortWithinPartitions(

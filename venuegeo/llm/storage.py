@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.functions import broadcast, monotonically_increasing_id
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +35,16 @@ def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
     time that it reads the rows anew."""
     if order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(df.withColumn("_row", monotonically_increasing_id()), name)
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
 
 
-def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, broadcast_rows: int = 1_000_000) -> DataFrame:
+def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, weight: Column | None = None, limit: int = 1_000_000) -> DataFrame:
     """Join ``df`` with a stored table of few columns on ``key``.
 
-    Up to ``broadcast_rows`` rows (some tens of MB) it goes to all executors and ``df`` stays
-    where it is; beyond that both sides are shuffled."""
-    small = ids.limit(broadcast_rows + 1).count() <= broadcast_rows
-    return df.join(broadcast(ids) if small else ids, key, how)
+    Up to a total ``weight`` of ``limit`` (some tens of MB) the table goes to all executors and ``df`` stays
+    where it is; beyond that both sides are shuffled.  Each row weighs 1 unless it holds a list."""
+    if weight is None:
+        small = ids.limit(limit + 1).count() <= limit
+    else:
+        small = (ids.agg(F.sum(weight)).first()[0] or 0) <= limit // 4
+    return df.join(F.broadcast(ids) if small else ids, key, how)
