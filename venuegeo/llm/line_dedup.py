@@ -29,6 +29,8 @@ from venuegeo.llm.text_arrays import long_lists, mix, slices, text_buffers, word
 
 #: Shingles are counted in so many hashed counters, sent in blocks of ``BLOCK``.
 COUNTERS, BLOCK = 1 << 20, 1 << 13
+#: So many of a line's rarest shingles tell where a pair of lines meets first.
+HEAD = 64
 
 
 @dataclass(frozen=True)
@@ -147,7 +149,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
     # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
     entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
-        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
+        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first", F.slice("prefix", 1, HEAD).alias("head"))
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
     row = Window.partitionBy("shingle").orderBy("first", "code")
@@ -175,10 +177,13 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     near = matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")))
     # Others try the earlier line that they share most with, and at last all that they meet.
     left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti").select(
-        "shingle", F.col("code").alias("later"), "n", "at", F.col("first").alias("own_first"))
-    met = lists.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first")
+        "shingle", F.col("code").alias("later"), "n", "at", F.col("first").alias("own_first"), F.col("head").alias("own_head"))
+    met = lists.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first", "head")
     rest = left.join(met, "shingle").where("struct(first, earlier) < struct(own_first, later)").where(_may_match(o.percent))
-    rest = stored(rest.groupBy("later", "earlier").agg(F.count("*").alias("shared")), "meeting-lines")
+    # A pair that shares several shingles is taken at the first of them.
+    both = F.array_intersect("own_head", "head")
+    rest = rest.where((F.size(both) == 0) | (F.get(both, F.lit(0)) == F.col("shingle")))
+    rest = stored(rest.groupBy("later", "earlier").agg(F.max(F.size(both)).alias("shared")), "meeting-lines")
     likely = matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")))
     near = near.unionByName(likely).unionByName(matching(rest.join(likely, "later", "left_anti").drop("shared")))
     near = first.join(near.withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
