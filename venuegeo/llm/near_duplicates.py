@@ -170,12 +170,15 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     own = _own_shingles(texts, stored(apart.select(F.col("x").alias("id")).distinct(), "apart-documents"), o)
     apart = apart.join(stored(own, "own-shingles"), "x", "left").select(
         "v", "x", "n", "g", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    # A pair that shares several values is only taken at the least of them.
+    apart = stored(apart.join(apart.groupBy("x").agg(F.collect_set("v").alias("values")), "x"), "apart-values")
     other = apart.select("v", F.col("x").alias("y"), F.col("n").alias("m"), F.col("g").alias("h"),
-                         F.col("common").alias("others"))
+                         F.col("common").alias("others"), F.col("values").alias("its_values"))
     most = F.least("common", "others")
     rest = apart.join(other, "v").where("x < y and g <> h").where(
-        100 * most >= o.percent * (F.col("n") + F.col("m") - most)).select(
-            F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+        100 * most >= o.percent * (F.col("n") + F.col("m") - most)).where(
+            F.col("v") == F.array_min(F.array_intersect("values", "its_values"))).select(
+                F.col("x").alias("a"), F.col("y").alias("b"))
     links = links.unionByName(_linked(rest, single, texts, o))
 
     groups = connected_components(links)
