@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuegeo.llm.storage import join_ids, numbered, stored
+from venuegeo.llm.storage import join_ids, join_lists, numbered, stored
 from venuegeo.llm.text_arrays import PrefixHashes, mix, slices, text_buffers
 
 
@@ -270,7 +270,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
                                                        (F.col("classes") > o.crowd).alias("crowded"))
         tested = stored(tested.groupBy("id").agg(F.collect_list(F.struct(
             "start", "count", "lead", "anchor", "single", "crowded")).alias("runs")), "tested-runs")
-        return join_ids(rows, tested, "id", "inner", weight=F.size("runs")).mapInArrow(
+        return join_lists(rows, tested, "id", "inner").mapInArrow(
             partial(_contexts, o=o), f"id {id_type}, anchor long, part int, start long, lead int, single boolean, bytes binary")
 
     twins = contexts(rivals.where(F.col("classes") <= o.sortable)).repartition("anchor", "part").sortWithinPartitions(
@@ -293,8 +293,8 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
     # Keys may repeat with other texts, so spans belong to rows.
     rows = numbered(documents.select(F.col(key).alias("id"), F.col(text).alias("text"), *carried), "numbered-texts")
-    spans = repeated_spans(rows.where("id is not null"), "_row", "text", options).withColumnRenamed("id", "_id")
-    joined = rows.join(spans, F.col("_row") == F.col("_id"), "left").drop("_id")
+    spans = repeated_spans(rows.where("id is not null"), "_row", "text", options).withColumnRenamed("id", "_row")
+    joined = join_lists(rows, spans, "_row", "left")
     schema = ", ".join(f"{c} {t}" for c, t in rows.drop("text").dtypes)
     return joined.mapInArrow(_cut, schema + ", n_bytes long, n_removed long, n_spans long, kept binary"
                              ).drop("_row").withColumnRenamed("id", key)

@@ -38,13 +38,22 @@ def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
     return stored(df.withColumn("_row", F.monotonically_increasing_id()), name)
 
 
-def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, weight: Column | None = None, limit: int = 1_000_000) -> DataFrame:
+def join_ids(df: DataFrame, ids: DataFrame, key: str, how: str, limit: int = 1_000_000) -> DataFrame:
     """Join ``df`` with a stored table of few columns on ``key``.
 
-    Up to a total ``weight`` of ``limit`` (some tens of MB) the table goes to all executors and ``df`` stays
-    where it is; beyond that both sides are shuffled.  Each row weighs 1 unless it holds a list."""
-    if weight is None:
-        small = ids.limit(limit + 1).count() <= limit
-    else:
-        small = (ids.agg(F.sum(weight)).first()[0] or 0) <= limit // 4
+    Up to ``limit`` rows (some tens of MB) it goes to all executors and ``df`` stays
+    where it is; beyond that both sides are shuffled."""
+    small = ids.limit(limit + 1).count() <= limit
     return df.join(F.broadcast(ids) if small else ids, key, how)
+
+
+def join_lists(df: DataFrame, lists: DataFrame, key: str, how: str) -> DataFrame:
+    """Join ``df`` (inner or left) with a stored table that holds a list of any length for some of its keys.
+
+    The lists are never sent to all executors, only their keys: rows without a list stay where they are."""
+    keys = lists.select(key)
+    met = join_ids(df, keys, key, "left_semi").join(lists.hint("shuffle_merge"), key).select(
+        *df.columns, *[c for c in lists.columns if c != key])
+    if how == "inner":
+        return met
+    return met.unionByName(join_ids(df, keys, key, "left_anti"), allowMissingColumns=True)
