@@ -149,7 +149,10 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
     # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
     entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
-        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first", F.slice("prefix", 1, HEAD).alias("head"))
+        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
+    # Most rare shingles belong to one line only; those leave before anything else moves.
+    shared = lines.where("n > 0").select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("c"))
+    entries = join_ids(entries, stored(shared.where("c > 1").select("shingle"), "shared-shingles"), "shingle", "left_semi")
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
     row = Window.partitionBy("shingle").orderBy("first", "code")
@@ -176,9 +179,14 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
                        F.col("leader.code").alias("earlier")).where(_may_match(o.percent))
     near = matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")))
     # Others try the earlier line that they share most with, and at last all that they meet.
-    left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti").select(
+    left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti")
+    needed = lists.join(left.select("shingle").distinct(), "shingle", "left_semi")
+    heads = needed.groupBy("code").agg(F.slice(F.transform(F.array_sort(F.collect_list(F.struct("at", "shingle"))),
+                                                           lambda s: s["shingle"]), 1, HEAD).alias("head"))
+    needed = stored(needed.join(heads, "code"), "open-lists")
+    left = left.select("shingle", "code").join(needed, ["shingle", "code"]).select(
         "shingle", F.col("code").alias("later"), "n", "at", F.col("first").alias("own_first"), F.col("head").alias("own_head"))
-    met = lists.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first", "head")
+    met = needed.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first", "head")
     rest = left.join(met, "shingle").where("struct(first, earlier) < struct(own_first, later)").where(_may_match(o.percent))
     # A pair that shares several shingles is taken at the first of them.
     both = F.array_intersect("own_head", "head")
