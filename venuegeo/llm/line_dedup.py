@@ -148,11 +148,12 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
                    "different-lines")
     later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
     # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
-    entries = lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
-        F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
+    shown = stored(lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
+        "code", "n", "first", "prefix"), "shown-lines")
     # Most rare shingles belong to one line only; those leave before anything else moves.
-    shared = lines.where("n > 0").select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("c"))
-    entries = join_ids(entries, stored(shared.where("c > 1").select("shingle"), "shared-shingles"), "shingle", "left_semi")
+    shared = shown.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("c")).where("c > 1")
+    entries = shown.select(F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
+    entries = join_ids(entries, stored(shared.select("shingle"), "shared-shingles"), "shingle", "left_semi")
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
     row = Window.partitionBy("shingle").orderBy("first", "code")
