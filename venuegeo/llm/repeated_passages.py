@@ -4,13 +4,13 @@ A sorted array of all suffixes would show each repeated passage as a common star
 neighbours.  To sort only suffixes that can have a twin, texts are first cut into runs of
 starting positions: every window of ``length`` bytes contains one least ``anchor``-byte string
 by hash, equal windows contain the same one, and neighbouring windows mostly share it.  A
-run whose whole content occurs twice needs no sorting.  Runs that only share the anchor are
+run whose whole content occurs twice, by two 64-bit hashes, needs no sorting.  Runs that only share the anchor are
 gathered by it, and their suffixes are sorted.  Where too many runs share an anchor for one task to
 sort, each of their strings is counted by its digest.
 
 The sort compares two suffixes by prefix polynomial hashes: a binary search finds how far
 they agree, and the next byte decides.  Neighbours that agree over the whole length
-are compared byte by byte before anything is removed.
+are compared byte by byte before they are removed.
 """
 
 from __future__ import annotations
