@@ -20,6 +20,8 @@ from venuegeo.operators.spatial import point_in_polygon_join, polygon_distance_j
 from venuegeo.plans.capacity import CapacityBuild, canonical_buildings
 from venuegeo.session import scratch_path
 from venuegeo.sources import readers, sinks
+from venuegeo.sources.footprint_files import footprint_layer
+from venuegeo.sources.shapefiles import shapefile_layer
 from venuegeo.sources.store import VersionedTable, state_folder
 
 # Location used by the single-point nearest-bar jobs (degrees).
@@ -40,6 +42,47 @@ def bar_layer_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return sinks.write_table(bars, _out(spark, out_dir, "venue_layer"))
 
 
+def bar_shapefile_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mapped bars from all usable point shapefiles, stored as a Mercator layer; other sets quarantined."""
+    loaded = shapefile_layer(readers.read_table(spark, data_dir, "shapefile_parts"))
+    root = _out(spark, out_dir, "shapefile_layer")
+    sinks.write_table(loaded.quarantine, f"{root}/quarantine")
+    return sinks.write_table(loaded.rows, f"{root}/layer")
+
+
+def footprint_collection_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Footprints from all usable feature collections, stored as a Mercator layer; other files and features quarantined."""
+    loaded = footprint_layer(readers.read_table(spark, data_dir, "footprint_files"))
+    root = _out(spark, out_dir, "footprint_layer")
+    sinks.write_table(loaded.quarantine, f"{root}/quarantine")
+    return sinks.write_table(loaded.rows, f"{root}/layer")
+
+
+def bar_map_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new map export changes in the stored bar layer, bar by bar."""
+    return map_changes(readers.venue_layer(readers.read_table(spark, data_dir, "bar_points")), bar_shapefile_load(spark, data_dir))
+
+
+def map_changes(stored: DataFrame, export: DataFrame) -> DataFrame:
+    """``status`` of every ``osm_id`` in either layer, with what differs.
+
+    Of several rows with one id, the greatest ``ogc_fid`` or the last record of the greatest export layer counts.  Outer spaces do not
+    matter, and an empty text equals NULL."""
+    def latest(rows: DataFrame, side: str, *order: str) -> DataFrame:
+        texts = [F.nullif(F.trim(c), F.lit("")).alias(c) for c in ("name", "address")]
+        best = F.max_by(F.struct(*texts, "x", "y"), F.struct(*order))
+        return rows.where("osm_id is not null").groupBy("osm_id").agg(best.alias(side))
+
+    both = latest(stored, "old", "ogc_fid").join(latest(export, "new", "layer", "record_no"), "osm_id", "full")
+    found = F.col("old").isNotNull() & F.col("new").isNotNull()
+    moved = F.floor(geo.point_distance("old.x", "old.y", "new.x", "new.y")).cast("long")
+    changes = both.select("osm_id", "old", "new", *[(found & ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))).alias(f"{c}_changed")
+                                                    for c in ("name", "address")], moved.alias("moved_by"))
+    changed = F.col("name_changed") | F.col("address_changed") | F.coalesce(F.col("moved_by") >= 1, F.lit(False))
+    status = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "missing").when(changed, "changed").otherwise("same")
+    return changes.select("osm_id", status.alias("status"), "name_changed", "address_changed", "moved_by")
+
+
 def certificate_layer_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Certificates with Mercator points, stored as the certificate layer."""
     certs = readers.certificate_layer(readers.read_table(spark, data_dir, "occupancy_certs"),
