@@ -150,7 +150,7 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
     shown = stored(lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
         "code", "n", "first", "prefix"), "shown-lines")
-    # Most rare shingles belong to one line only; those leave before anything else moves.
+    # Shingles that belong to one line only leave before anything else moves.
     shared = shown.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("c")).where("c > 1")
     entries = shown.select(F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
     entries = join_ids(entries, stored(shared.select("shingle"), "shared-shingles"), "shingle", "left_semi")
