@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuegeo.llm.near_duplicates import jaccard_at_least
-from venuegeo.llm.storage import join_ids, stored
+from venuegeo.llm.storage import join_ids, join_lists, settled, stored
 from venuegeo.llm.text_arrays import long_lists, mix, slices, text_buffers, word_hashes, word_spans
 
 #: Shingles are counted in so many hashed counters, sent in blocks of ``BLOCK``.
@@ -116,6 +116,36 @@ def _prefixes(batches: Iterator[pa.RecordBatch], frequency, o: LineDedupOptions)
             ["id", "line", "code", "n", "prefix"])
 
 
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry for each line of those shingles that several lines list.  Entries come sorted by shingle and
+    line, so neighbours tell, and no list is ever held."""
+    def same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a == b).all(0)
+
+    held, meets, last = None, False, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        keys = np.stack([rows.column(c).to_numpy() for c in ("shingle", "code")])
+        crossing = (keys[0, 1:] == keys[0, :-1]) & (keys[1, 1:] != keys[1, :-1])
+        kept = np.concatenate(([meets], crossing))
+        kept[:-1] |= crossing
+        # The last row waits for its successor.
+        held, meets = rows.slice(rows.num_rows - 1), bool(kept[-1])
+        at = np.flatnonzero(kept[:-1])
+        if len(at):
+            before = np.column_stack([keys[:, :1] if last is None else last, keys[:, at[:-1]]])
+            fresh = ~same(keys[:, at], before)
+            fresh[0] |= last is None
+            last = keys[:, at[-1:]]
+            yield rows.take(pa.array(at[fresh]))
+    if held is not None and meets:
+        key = np.array([[held.column(c)[0].as_py()] for c in ("shingle", "code")])
+        if last is None or not same(key, last)[0]:
+            yield held
+
+
 def _may_match(percent: int) -> Column:
     """Length and positional filters on two lines that share a shingle of their prefixes: what
     follows it in both leaves room for the overlap that a match needs."""
@@ -124,61 +154,37 @@ def _may_match(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
 
 
-def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                   options: LineDedupOptions = LineDedupOptions()) -> DataFrame:
-    """``id`` and ``line`` (from 0) of every line that matches an earlier one.
-
-    Earlier means a lesser key or, in the same document, a lesser line number.  Lines without
-    words never match.  Rows without a key are left out; rows with equal keys count as one document."""
-    o = options
-    rows = documents.selectExpr(f"`{key}` as id", f"`{text}` as text").where("id is not null")
-    id_type = rows.schema["id"].dataType.simpleString()
-    blocks = rows.select("text").mapInArrow(partial(_counters, width=o.width), "block long, counts binary")
+def _rarity(rows: DataFrame, width: int) -> np.ndarray:
+    """Magnitudes of the counts of all shingles, by hashed counter."""
+    blocks = rows.select("text").mapInArrow(partial(_counters, width=width), "block long, counts binary")
     blocks = blocks.groupBy("block").applyInPandas(_magnitudes, "block long, counts binary").toPandas()
     table = np.zeros(COUNTERS, np.uint8)
     for block, counts in zip(blocks["block"], blocks["counts"]):
         table[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(counts, np.uint8)
-    frequency = documents.sparkSession.sparkContext.broadcast(table)
-    lines = stored(rows.mapInArrow(partial(_prefixes, frequency=frequency, o=o),
-                                   f"id {id_type}, line int, code long, n int, prefix array<long>"), "lines")
+    return table
 
-    # One row for each different line: its first place, and a row that shows its prefix.
-    place = F.struct("id", "line")
-    first = stored(lines.groupBy("code").agg(F.min(place).alias("first"), F.min(F.when(F.col("n") > 0, place)).alias("shown")),
-                   "different-lines")
-    later = lines.join(first, "code").where("struct(id, line) > first").select("id", "line")
-    # Repeated rows show the same place more than once; a second entry would take the first for an earlier line.
-    shown = stored(lines.where("n > 0").join(first, "code").where("struct(id, line) = shown").dropDuplicates(["code"]).select(
-        "code", "n", "first", "prefix"), "shown-lines")
-    # Shingles that belong to one line only leave before anything else moves.
-    shared = shown.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("c")).where("c > 1")
-    entries = shown.select(F.posexplode("prefix").alias("at", "shingle"), "n", "code", "first")
-    entries = join_ids(entries, stored(shared.select("shingle"), "shared-shingles"), "shingle", "left_semi")
 
-    # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
-    row = Window.partitionBy("shingle").orderBy("first", "code")
-    leader = F.min(F.struct("at", "n", "code")).over(row.rowsBetween(Window.unboundedPreceding, -1))
-    lists = stored(entries.withColumn("leader", leader).withColumn("next", F.lead("code").over(row))
-                   .where("leader is not null or next is not null").drop("next"), "line-lists")
-
-    def matching(pairs: DataFrame) -> DataFrame:
-        """The later lines of those ``pairs(later, earlier)`` that match by their full sets."""
-        pairs = stored(pairs, "line-pairs")
-        named = pairs.select(F.explode(F.array("later", "earlier")).alias("code")).distinct()
-        places = stored(first.join(named, "code").select("code", "first"), "paired-lines")
-        holders = stored(places.select("first.id").distinct(), "paired-documents")
-        held = join_ids(rows, holders, "id", "left_semi").dropDuplicates(["id"])
-        shown = stored(places.select("code", "first.*").join(held, "id").select(
-            "code", F.expr("get(split(text, '\\n'), line)").alias("text")), "line-texts")
-        for side, name in (("later", "text_a"), ("earlier", "text_b")):
-            pairs = pairs.join(shown.select(F.col("code").alias(side), F.col("text").alias(name)), side)
-        return stored(jaccard_at_least(pairs.select("later", "text_a", "text_b"), o.width, o.percent).distinct(),
-                      "matched-lines")
+def _matching(pairs: DataFrame, first: DataFrame, rows: DataFrame, o: LineDedupOptions) -> DataFrame:
+    """The later lines of those ``pairs(later, earlier)`` that match by their full sets."""
+    pairs = stored(pairs, "line-pairs")
+    named = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("code")).distinct(), "paired-lines")
+    places = stored(join_ids(first, named, "code", "left_semi").groupBy("first.id").agg(
+        F.collect_list(F.struct("code", "first.line")).alias("places")), "paired-documents")
+    held = join_lists(rows, places, "id", "inner").dropDuplicates(["id"])
+    # The outer transform only names the lines, so that they are split once for each text.
+    texts = F.expr("transform(array(split(text, '\\n')), lines -> transform(places, p -> struct(p.code, get(lines, p.line) as text)))[0]")
+    shown = stored(held.select(F.explode(texts).alias("line")).select("line.*"), "line-texts")
+    for side, name in (("later", "text_a"), ("earlier", "text_b")):
+        pairs = pairs.join(shown.select(F.col("code").alias(side), F.col("text").alias(name)), side)
+    return stored(jaccard_at_least(pairs.select("later", "text_a", "text_b"), o.width, o.percent).distinct(), "matched-lines")
+
 
+def _near_lines(lists: DataFrame, first: DataFrame, rows: DataFrame, o: LineDedupOptions) -> DataFrame:
+    """``later``: the lines that match an earlier one without being equal to it."""
     # One match is enough: each line first tries the leader that it meets in most lists.
     led = lists.select("code", "n", "at", F.col("leader.n").alias("m"), F.col("leader.at").alias("its_at"),
                        F.col("leader.code").alias("earlier")).where(_may_match(o.percent))
-    near = matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")))
+    near = _matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")), first, rows, o)
     # Others try the earlier line that they share most with, and at last all that they meet.
     left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti")
     needed = lists.join(left.select("shingle").distinct(), "shingle", "left_semi")
@@ -193,9 +199,42 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     both = F.array_intersect("own_head", "head")
     rest = rest.where((F.size(both) == 0) | (F.get(both, F.lit(0)) == F.col("shingle")))
     rest = stored(rest.groupBy("later", "earlier").agg(F.max(F.size(both)).alias("shared")), "meeting-lines")
-    likely = matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")))
-    near = near.unionByName(likely).unionByName(matching(rest.join(likely, "later", "left_anti").drop("shared")))
-    near = first.join(near.withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
+    likely = _matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")), first, rows, o)
+    others = _matching(rest.join(likely, "later", "left_anti").drop("shared"), first, rows, o)
+    return near.unionByName(likely).unionByName(others)
+
+
+def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                   options: LineDedupOptions = LineDedupOptions()) -> DataFrame:
+    """``id`` and ``line`` (from 0) of every line that matches an earlier one.
+
+    Earlier means a lesser key or, in the same document, a lesser line number.  Lines without
+    words never match.  Rows without a key are left out; rows with equal keys count as one document."""
+    o = options
+    rows = documents.selectExpr(f"`{key}` as id", f"`{text}` as text").where("id is not null")
+    id_type = rows.schema["id"].dataType.simpleString()
+    frequency = documents.sparkSession.sparkContext.broadcast(_rarity(rows, o.width))
+    lines = stored(rows.mapInArrow(partial(_prefixes, frequency=frequency, o=o),
+                                   f"id {id_type}, line int, code long, n int, prefix array<long>"), "lines")
+    # One row for each different line, with its first place.
+    first = stored(lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies")),
+                   "different-lines")
+    copied = stored(first.where("copies > 1").select("code", "first"), "copied-lines")
+    later = join_ids(lines.select("id", "line", "code"), copied, "code", "inner").where(
+        "struct(id, line) > first").select("id", "line")
+
+    # Most shingles belong to one line only, so entries move once, with nothing but numbers, before any join.
+    entries = lines.where("n > 0").select(F.posexplode("prefix").alias("at", "shingle"), "n", "code")
+    entries = entries.repartition("shingle").sortWithinPartitions("shingle", "code")
+    entries = stored(entries.mapInArrow(_met, entries.schema), "met-lines")
+    named = stored(entries.select("code").distinct(), "meeting-codes")
+    entries = entries.join(join_ids(first.select("code", "first"), named, "code", "left_semi"), "code")
+
+    # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
+    row = Window.partitionBy("shingle").orderBy("first", "code")
+    leader = F.min(F.struct("at", "n", "code")).over(row.rowsBetween(Window.unboundedPreceding, -1))
+    lists = stored(entries.withColumn("leader", leader), "line-lists")
+    near = first.join(_near_lines(lists, first, rows, o).withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
     return later.unionByName(near).distinct()
 
 
@@ -205,7 +244,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     All other columns, documents that lose nothing, null texts and rows without a key stay as
     they are.  A document may be left with an empty text."""
-    gone = stored(repeated_lines(documents, key, text, options), "repeated-lines")
+    gone = settled("repeated-lines", lambda: repeated_lines(documents, key, text, options))
     gone = gone.groupBy("id").agg(F.collect_list("line").alias("gone"))
     # The outer transform only names the lines, so that they are split once for each text.
     kept = F.expr(f"transform(array(split(doc.`{text}`, '\\n')), lines -> array_join(transform("

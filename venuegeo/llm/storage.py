@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Tables written so far by the innermost :func:`settled` step.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder of ``spark.checkpoint.dir``; where a session sets none, a
     folder beside its warehouse, which executors share as well."""
@@ -25,9 +31,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    written = _WRITTEN.get()
+    if written is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def settled(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``build`` returns, then delete those that :func:`stored` wrote on the way to it.
+
+    Nothing else may read the tables of ``build`` afterwards."""
+    written: list[str] = []
+    outer = _WRITTEN.set(written)
+    try:
+        result = build()
+    finally:
+        _WRITTEN.reset(outer)
+    result = stored(result, name)
+    context = result.sparkSession.sparkContext
+    for path in written:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
     """``df``, stored with a unique number for each row as ``_row``.
 
