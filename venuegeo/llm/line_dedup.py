@@ -164,27 +164,28 @@ def _rarity(rows: DataFrame, width: int) -> np.ndarray:
     return table
 
 
-def _matching(pairs: DataFrame, first: DataFrame, rows: DataFrame, o: LineDedupOptions) -> DataFrame:
-    """The later lines of those ``pairs(later, earlier)`` that match by their full sets."""
-    pairs = stored(pairs, "line-pairs")
-    named = stored(pairs.select(F.explode(F.array("later", "earlier")).alias("code")).distinct(), "paired-lines")
-    places = stored(join_ids(first, named, "code", "left_semi").groupBy("first.id").agg(
-        F.collect_list(F.struct("code", "first.line")).alias("places")), "paired-documents")
+def _line_texts(places: DataFrame, rows: DataFrame) -> DataFrame:
+    """``code`` and ``text`` of the lines whose first places are given."""
+    places = stored(places.groupBy("first.id").agg(F.collect_list(F.struct("code", "first.line")).alias("places")), "listed-documents")
     held = join_lists(rows, places, "id", "inner").dropDuplicates(["id"])
     # The outer transform only names the lines, so that they are split once for each text.
     texts = F.expr("transform(array(split(text, '\\n')), lines -> transform(places, p -> struct(p.code, get(lines, p.line) as text)))[0]")
-    shown = stored(held.select(F.explode(texts).alias("line")).select("line.*"), "line-texts")
+    return stored(held.select(F.explode(texts).alias("line")).select("line.*"), "line-texts")
+
+
+def _matching(pairs: DataFrame, texts: DataFrame, o: LineDedupOptions) -> DataFrame:
+    """The later lines of those ``pairs(later, earlier)`` that match by their full sets."""
     for side, name in (("later", "text_a"), ("earlier", "text_b")):
-        pairs = pairs.join(shown.select(F.col("code").alias(side), F.col("text").alias(name)), side)
+        pairs = pairs.join(texts.select(F.col("code").alias(side), F.col("text").alias(name)), side)
     return stored(jaccard_at_least(pairs.select("later", "text_a", "text_b"), o.width, o.percent).distinct(), "matched-lines")
 
 
-def _near_lines(lists: DataFrame, first: DataFrame, rows: DataFrame, o: LineDedupOptions) -> DataFrame:
+def _near_lines(lists: DataFrame, texts: DataFrame, o: LineDedupOptions) -> DataFrame:
     """``later``: the lines that match an earlier one without being equal to it."""
     # One match is enough: each line first tries the leader that it meets in most lists.
     led = lists.select("code", "n", "at", F.col("leader.n").alias("m"), F.col("leader.at").alias("its_at"),
                        F.col("leader.code").alias("earlier")).where(_may_match(o.percent))
-    near = _matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")), first, rows, o)
+    near = _matching(led.groupBy(F.col("code").alias("later")).agg(F.mode("earlier", True).alias("earlier")), texts, o)
     # Others try the earlier line that they share most with, and at last all that they meet.
     left = lists.where("leader is not null").join(near.withColumnRenamed("later", "code"), "code", "left_anti")
     needed = lists.join(left.select("shingle").distinct(), "shingle", "left_semi")
@@ -199,8 +200,8 @@ def _near_lines(lists: DataFrame, first: DataFrame, rows: DataFrame, o: LineDedu
     both = F.array_intersect("own_head", "head")
     rest = rest.where((F.size(both) == 0) | (F.get(both, F.lit(0)) == F.col("shingle")))
     rest = stored(rest.groupBy("later", "earlier").agg(F.max(F.size(both)).alias("shared")), "meeting-lines")
-    likely = _matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")), first, rows, o)
-    others = _matching(rest.join(likely, "later", "left_anti").drop("shared"), first, rows, o)
+    likely = _matching(rest.groupBy("later").agg(F.max_by("earlier", F.struct("shared", "earlier")).alias("earlier")), texts, o)
+    others = _matching(rest.join(likely, "later", "left_anti").drop("shared"), texts, o)
     return near.unionByName(likely).unionByName(others)
 
 
@@ -228,13 +229,15 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     entries = entries.repartition("shingle").sortWithinPartitions("shingle", "code")
     entries = stored(entries.mapInArrow(_met, entries.schema), "met-lines")
     named = stored(entries.select("code").distinct(), "meeting-codes")
-    entries = entries.join(join_ids(first.select("code", "first"), named, "code", "left_semi"), "code")
+    places = stored(join_ids(first.select("code", "first"), named, "code", "left_semi"), "listed-lines")
+    entries = entries.join(places, "code")
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
     row = Window.partitionBy("shingle").orderBy("first", "code")
     leader = F.min(F.struct("at", "n", "code")).over(row.rowsBetween(Window.unboundedPreceding, -1))
     lists = stored(entries.withColumn("leader", leader), "line-lists")
-    near = first.join(_near_lines(lists, first, rows, o).withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
+    texts = _line_texts(places, rows)
+    near = places.join(_near_lines(lists, texts, o).withColumnRenamed("later", "code"), "code").select("first.id", "first.line")
     return later.unionByName(near).distinct()
 
 
@@ -244,13 +247,13 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
 
     All other columns, documents that lose nothing, null texts and rows without a key stay as
     they are.  A document may be left with an empty text."""
-    gone = settled("repeated-lines", lambda: repeated_lines(documents, key, text, options))
-    gone = gone.groupBy("id").agg(F.collect_list("line").alias("gone"))
+    gone = settled("repeated-lines", lambda: repeated_lines(documents, key, text, options).groupBy("id").agg(
+        F.collect_list("line").alias("gone")))
     # The outer transform only names the lines, so that they are split once for each text.
     kept = F.expr(f"transform(array(split(doc.`{text}`, '\\n')), lines -> array_join(transform("
                   "array_except(sequence(0, size(lines) - 1), gone), i -> get(lines, i)), '\\n'))[0]")
     # Other columns wait in a struct, whatever their names are.
-    joined = documents.select(F.struct("*").alias("doc")).join(gone, F.col(f"doc.`{key}`") == F.col("id"), "left")
+    joined = join_lists(documents.select(F.struct("*").alias("doc"), F.col(f"`{key}`").alias("id")), gone, "id", "left")
     columns = {c: F.col(f"doc.`{c}`") for c in documents.columns}
     columns[text] = F.when(F.col("gone").isNull(), columns[text]).otherwise(kept)
     columns["n_removed_lines"] = F.coalesce(F.size("gone"), F.lit(0)).cast("long")

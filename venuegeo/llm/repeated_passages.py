@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuegeo.llm.storage import join_ids, join_lists, numbered, stored
+from venuegeo.llm.storage import join_ids, join_lists, numbered, settled, stored
 from venuegeo.llm.text_arrays import PrefixHashes, mix, slices, text_buffers
 
 
@@ -278,7 +278,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id", text: str = "text"
     unsortable = rivals.where(F.col("classes") > o.sortable)
     if not unsortable.isEmpty():
         twins = twins.unionByName(_counted_twins(contexts(unsortable), o.length))
-    return stored(whole.unionByName(twins).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+    return whole.unionByName(twins).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -293,7 +293,8 @@ def drop_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str
     carried = [F.struct(*[F.col(f"`{c}`") for c in carry]).alias("carried")] if carry else []
     # Keys may repeat with other texts, so spans belong to rows.
     rows = numbered(documents.select(F.col(key).alias("id"), F.col(text).alias("text"), *carried), "numbered-texts")
-    spans = repeated_spans(rows.where("id is not null"), "_row", "text", options).withColumnRenamed("id", "_row")
+    spans = settled("spans", lambda: repeated_spans(rows.where("id is not null").select("_row", "text"), "_row", "text", options))
+    spans = spans.withColumnRenamed("id", "_row")
     joined = join_lists(rows, spans, "_row", "left")
     schema = ", ".join(f"{c} {t}" for c, t in rows.drop("text").dtypes)
     return joined.mapInArrow(_cut, schema + ", n_bytes long, n_removed long, n_spans long, kept binary"
