@@ -18,7 +18,7 @@ from venuegeo.llm.near_duplicates import near_duplicate_groups
 from venuegeo.llm.packing import pack_documents
 from venuegeo.llm.quality_model import score_quality
 from venuegeo.llm.repeated_passages import drop_repeated_passages
-from venuegeo.llm.storage import join_ids, numbered, shared_folder, stored
+from venuegeo.llm.storage import join_ids, numbered, settled, shared_folder
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """Keep the document with the least doc_id of each group of near-duplicates, and one row of it
     if it is stored more than once."""
     rows = _in_order(docs)
-    gone = stored(near_duplicate_groups(rows, "_row").where("_row <> component_id").select("_row"), "dropped-documents")
+    gone = settled("dropped-documents", lambda: near_duplicate_groups(rows, "_row").where("_row <> component_id").select("_row"))
     return join_ids(rows, gone, "_row", "left_anti").select(docs.columns)
 
 
