@@ -154,6 +154,16 @@ def _may_match(percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * room >= percent * (n + m))
 
 
+def _may_overlap(percent: int) -> Column:
+    """Whether two lines can share enough, as rare shingles listed by one line only are in no other.
+
+    That holds up to where the first of both prefixes ends, so the line that it belongs to decides."""
+    common, its_common = F.col("common"), F.col("its_common")
+    most = F.when(F.col("end") < F.col("its_end"), common).when(F.col("end") > F.col("its_end"), its_common).otherwise(
+        F.least(common, its_common))
+    return (100 + percent) * most >= percent * (F.col("n") + F.col("m"))
+
+
 def _rarity(rows: DataFrame, width: int) -> np.ndarray:
     """Magnitudes of the counts of all shingles, by hashed counter."""
     blocks = rows.select("text").mapInArrow(partial(_counters, width=width), "block long, counts binary")
@@ -193,9 +203,11 @@ def _near_lines(lists: DataFrame, texts: DataFrame, o: LineDedupOptions) -> Data
                                                            lambda s: s["shingle"]), 1, HEAD).alias("head"))
     needed = stored(needed.join(heads, "code"), "open-lists")
     left = left.select("shingle", "code").join(needed, ["shingle", "code"]).select(
-        "shingle", F.col("code").alias("later"), "n", "at", F.col("first").alias("own_first"), F.col("head").alias("own_head"))
-    met = needed.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"), "first", "head")
-    rest = left.join(met, "shingle").where("struct(first, earlier) < struct(own_first, later)").where(_may_match(o.percent))
+        "shingle", F.col("code").alias("later"), "n", "at", "end", "common", F.col("first").alias("own_first"), F.col("head").alias("own_head"))
+    met = needed.select("shingle", F.col("code").alias("earlier"), F.col("n").alias("m"), F.col("at").alias("its_at"),
+                        F.col("end").alias("its_end"), F.col("common").alias("its_common"), "first", "head")
+    rest = left.join(met, "shingle").where("struct(first, earlier) < struct(own_first, later)").where(
+        _may_match(o.percent)).where(_may_overlap(o.percent))
     # A pair that shares several shingles is taken at the first of them.
     both = F.array_intersect("own_head", "head")
     rest = rest.where((F.size(both) == 0) | (F.get(both, F.lit(0)) == F.col("shingle")))
@@ -218,8 +230,8 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     lines = stored(rows.mapInArrow(partial(_prefixes, frequency=frequency, o=o),
                                    f"id {id_type}, line int, code long, n int, prefix array<long>"), "lines")
     # One row for each different line, with its first place.
-    first = stored(lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies")),
-                   "different-lines")
+    first = stored(lines.groupBy("code").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("copies"),
+                                             F.max(F.array_max("prefix")).alias("end")), "different-lines")
     copied = stored(first.where("copies > 1").select("code", "first"), "copied-lines")
     later = join_ids(lines.select("id", "line", "code"), copied, "code", "inner").where(
         "struct(id, line) > first").select("id", "line")
@@ -228,9 +240,11 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     entries = lines.where("n > 0").select(F.posexplode("prefix").alias("at", "shingle"), "n", "code")
     entries = entries.repartition("shingle").sortWithinPartitions("shingle", "code")
     entries = stored(entries.mapInArrow(_met, entries.schema), "met-lines")
-    named = stored(entries.select("code").distinct(), "meeting-codes")
-    places = stored(join_ids(first.select("code", "first"), named, "code", "left_semi"), "listed-lines")
-    entries = entries.join(places, "code")
+    named = stored(entries.groupBy("code").agg(F.count("*").alias("met")), "meeting-codes")
+    places = stored(join_ids(first.select("code", "first", "end"), named, "code", "inner"), "listed-lines")
+    # All shingles of a line but those of its prefix that no other line lists.
+    common = F.col("met") + F.ceil(F.col("n") * o.percent / 100) - 1
+    entries = entries.join(places, "code").withColumn("common", common).drop("met")
 
     # Of all earlier lines of a list, the leader has the fewest rare shingles of its own.
     row = Window.partitionBy("shingle").orderBy("first", "code")
