@@ -45,3 +45,10 @@ def test_clipped_area_leaves_out_holes_and_what_is_beyond_the_cell(spark):
     schema = f"id long, geom {tessellation.MULTIPOLYGON_DDL}, cell {tessellation.CELL_DDL}"
     found = spark.createDataFrame(rows, schema).select("id", tessellation.clipped_area("geom", "cell").alias("a")).collect()
     assert {r.id: round(r.a, 9) for r in found} == {1: 50 - 4 + 25, 2: 25 - 1, 3: 0, 4: 0, 5: 0}
+
+
+def test_only_wanted_cells_are_kept_and_columns_stay(spark):
+    sites = spark.createDataFrame([(0.0, 0.0, 5, True), (10.0, 0.0, 6, False), (20.0, 0.0, 7, True)],
+                                  "site_x double, site_y double, n_certs long, wanted boolean")
+    found = tessellation.voronoi_cells(sites, (-5.0, -5.0, 25.0, 5.0), "wanted").select("n_certs", tessellation.cell_area("cell").alias("a"))
+    assert sorted((r.n_certs, round(r.a, 6)) for r in found.collect()) == [(5, 100), (7, 100)]
