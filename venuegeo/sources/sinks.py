@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuegeo.session import write_once
 
 # Labels keep their outer spaces.
 CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -15,7 +16,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
     Reading the stored copy back cuts the lineage: later steps start from
     the files, so a lost executor does not recompute upstream work."""
-    df.write.mode(mode).parquet(path)
+    write_once(df, path, mode)
     return df.sparkSession.read.parquet(path)
 
 
