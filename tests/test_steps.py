@@ -1,8 +1,10 @@
+import os
 import time
 
 from pyspark.sql import functions as F
 
-from venuegeo.session import cut_lineage
+from venuegeo.plans.capacity import CapacityBuild
+from venuegeo.session import checkpoint_root, cut_lineage, settled
 
 
 def _shuffle_files(spark):
@@ -20,3 +22,33 @@ def test_a_stored_step_leaves_no_shuffle_files_and_keeps_its_rows(spark):
     assert not _shuffle_files(spark) - before
     assert stored.dtypes == rows.dtypes
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def _steps(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    return {f for f in os.listdir(root) if f.startswith("step-")}
+
+
+def test_a_settled_table_leaves_only_itself(spark):
+    kept = cut_lineage(spark.range(10))
+    before = _steps(spark)
+
+    def build():
+        inner = settled(lambda: cut_lineage(kept.withColumn("a", F.col("id") * 2)).where("a > 4"))
+        return cut_lineage(inner).groupBy().agg(F.sum("a").alias("a"))
+    assert [r.a for r in settled(build).collect()] == [sum(range(6, 20, 2))]
+    assert len(_steps(spark) - before) == 1
+    assert kept.count() == 10
+
+
+def test_a_table_stored_in_parts_has_each_row_once(spark):
+    rows = spark.createDataFrame([(k, n) for k in [None, "", "a", "b", "c", "d", "e"] for n in (1, 1, 2)], "k string, n int")
+    assert sorted(cut_lineage(rows, part_by="k").collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_premises_areas_leave_no_cells_behind(spark, sf0001):
+    build = CapacityBuild.from_folder(spark, sf0001)
+    build.site_buildings
+    before = _steps(spark)
+    assert build.premises.count() > 0
+    assert len(_steps(spark) - before) == 1
