@@ -52,3 +52,11 @@ def test_premises_areas_leave_no_cells_behind(spark, sf0001):
     before = _steps(spark)
     assert build.premises.count() > 0
     assert len(_steps(spark) - before) == 1
+
+
+def test_the_search_for_similar_premises_leaves_only_its_result(spark, sf0001):
+    build = CapacityBuild.from_folder(spark, sf0001)
+    build.flagged_venues, build.site_buildings
+    before = _steps(spark)
+    assert build.similar.count() > 0
+    assert len(_steps(spark) - before) == 1
