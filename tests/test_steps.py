@@ -3,8 +3,9 @@ import time
 
 from pyspark.sql import functions as F
 
-from venuegeo.plans.capacity import CapacityBuild
+from venuegeo.plans.capacity import CapacityBuild, licence_names
 from venuegeo.session import checkpoint_root, cut_lineage, settled
+from venuegeo.sources.readers import read_table
 
 
 def _shuffle_files(spark):
@@ -60,3 +61,12 @@ def test_the_search_for_similar_premises_leaves_only_its_result(spark, sf0001):
     before = _steps(spark)
     assert build.similar.count() > 0
     assert len(_steps(spark) - before) == 1
+
+
+def test_licence_lines_of_one_small_file_are_parsed_by_several_tasks(spark, sf0001):
+    lines = read_table(spark, sf0001, "licence_features")
+    assert lines.rdd.getNumPartitions() == 1
+    before = _steps(spark)
+    # Each task that parsed some lines wrote a file.
+    assert len(licence_names(lines).inputFiles()) > 1
+    assert len(_steps(spark) - before) == 1
